@@ -27,12 +27,14 @@ class GridSpec:
     cell_side: int = 2000  # micro-degrees
 
     @property
-    def x_offset(self) -> int:
-        return -round(self.lon_min * 1_000_000)
+    def origin_x(self) -> int:
+        """West edge in micro-degrees."""
+        return round(self.lon_min * 1_000_000)
 
     @property
-    def y_offset(self) -> int:
-        return -round(self.lat_min * 1_000_000)
+    def origin_y(self) -> int:
+        """South edge in micro-degrees."""
+        return round(self.lat_min * 1_000_000)
 
     @property
     def width(self) -> int:
@@ -80,12 +82,12 @@ def ride_in_box(grid: GridSpec = CITY_GRID) -> Column:
 
 def grid_x(lon: str | Column, grid: GridSpec = CITY_GRID) -> Column:
     """Integer position east of the box's west edge, in micro-degrees."""
-    return F.floor(_c(lon) * F.lit(1e6) + F.lit(0.5)) + F.lit(grid.x_offset)
+    return F.floor(_c(lon) * F.lit(1e6) + F.lit(0.5)) - F.lit(grid.origin_x)
 
 
 def grid_y(lat: str | Column, grid: GridSpec = CITY_GRID) -> Column:
     """Integer position north of the box's south edge, in micro-degrees."""
-    return F.floor(_c(lat) * F.lit(1e6) + F.lit(0.5)) - F.lit(grid.y_offset)
+    return F.floor(_c(lat) * F.lit(1e6) + F.lit(0.5)) - F.lit(grid.origin_y)
 
 
 def idiv(a: Column, b: int | Column) -> Column:
@@ -113,9 +115,9 @@ def cell_id(lon: str | Column, lat: str | Column, grid: GridSpec = CITY_GRID) ->
 
 def cell_center_lon(cell: str | Column, grid: GridSpec = CITY_GRID) -> Column:
     col = _c(cell) % grid.n_cols
-    return (col * grid.cell_side + grid.cell_side // 2 - grid.x_offset).cast("double") / F.lit(1e6)
+    return (col * grid.cell_side + grid.cell_side // 2 + grid.origin_x).cast("double") / F.lit(1e6)
 
 
 def cell_center_lat(cell: str | Column, grid: GridSpec = CITY_GRID) -> Column:
     row = idiv(_c(cell), grid.n_cols)
-    return (row * grid.cell_side + grid.cell_side // 2 + grid.y_offset).cast("double") / F.lit(1e6)
+    return (row * grid.cell_side + grid.cell_side // 2 + grid.origin_y).cast("double") / F.lit(1e6)
