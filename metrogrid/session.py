@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-import os
+import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -32,26 +33,22 @@ def build_session(master: str | None = None, app: str = "metrogrid",
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
+    """The shared checkpoint folder (``spark.checkpoint.dir``) of the session.
 
     Stateful jobs keep their state and staging tables below it, so that a lost
-    executor never takes job state with it. Raises if the setting is missing:
-    a machine-local fallback would break on a cluster.
+    executor never takes job state with it. When the setting is missing, a
+    single-machine (``local``) session gets a fresh folder of its own; any
+    other session fails, since a machine-local folder would break on a cluster.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; stateful jobs need a shared folder")
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="metrogrid-"))
         root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; stateful jobs need a shared folder")
     return root.rstrip("/")
 
 
-def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
-    """Use the configured checkpoint folder, or `fallback` when none is set."""
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not root:
-        os.makedirs(fallback, exist_ok=True)
-        spark.conf.set("spark.checkpoint.dir", fallback)
-        spark.sparkContext.setCheckpointDir(fallback)
-        root = fallback
-    return root.rstrip("/")
+def work_dir(spark: SparkSession, job: str) -> str:
+    """A fresh folder for one run of `job` below the checkpoint folder."""
+    return f"{checkpoint_root(spark)}/{job}-{uuid.uuid4().hex[:12]}"
