@@ -1,0 +1,146 @@
+"""Exact stateful streams over out-of-order events, restartable and exactly once.
+
+Results such as trips or alerts depend on the event-time order of all events of
+a key, and events arrive late. A stream therefore emits only what is settled:
+events at or before a horizon that trails the newest event time seen by an
+allowed lateness. Everything later, plus the entities still open at the
+horizon, is carried to the next micro-batch as named state tables.
+
+Each micro-batch (via ``foreachBatch``) writes its output, its state and a
+one-row progress record into folders named after its batch id, replacing them
+whole. Spark re-runs an unfinished batch with the same id and the same input
+after a restart, so a re-run rewrites the same folders: nothing is lost or
+repeated. State lives below the shared checkpoint folder, never on a worker.
+
+`flush` settles everything once a bounded replay has been read completely;
+later batches continue from the flushed state.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+# step(new rows, carried state tables, previous horizon, new horizon)
+#   -> (rows to emit, state tables to carry); a horizon of None settles all.
+Step = Callable[[DataFrame, dict[str, DataFrame], int | None, int | None],
+                tuple[DataFrame, dict[str, DataFrame]]]
+
+PROGRESS = T.StructType([
+    T.StructField("batch_id", T.LongType()),
+    T.StructField("max_us", T.LongType()),
+    T.StructField("horizon_us", T.LongType()),
+    T.StructField("rows", T.LongType()),
+    T.StructField("flushed", T.BooleanType()),
+    T.StructField("note", T.StringType()),
+])
+
+
+def _read(spark: SparkSession, path: str) -> DataFrame | None:
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:
+        return None
+
+
+def _progress(spark: SparkSession, store: str, batch: int):
+    df = _read(spark, f"{store}/progress/batch={batch}")
+    return None if df is None else df.collect()[0]
+
+
+def _state(spark: SparkSession, store: str, batch: int, schemas: dict[str, T.StructType],
+           flushed: bool) -> dict[str, DataFrame]:
+    kind = "flushed" if flushed else "state"
+    out = {}
+    for name, schema in schemas.items():
+        df = _read(spark, f"{store}/{kind}/{name}/batch={batch}") if batch >= 0 else None
+        out[name] = spark.createDataFrame([], schema) if df is None else df.select(*schema.fieldNames())
+    return out
+
+
+def _write_state(state: dict[str, DataFrame], store: str, kind: str, batch: int) -> None:
+    for name, df in state.items():
+        df.write.mode("overwrite").parquet(f"{store}/{kind}/{name}/batch={batch}")
+
+
+# Horizon before anything is settled.
+NOTHING_SETTLED = -(2 ** 62)
+
+
+def run_settled_stream(spark: SparkSession, source: DataFrame, step: Step, time_col: str,
+                       schemas: dict[str, T.StructType], store: str, out: str,
+                       delay_us: int, note: Callable[[DataFrame], str] | None = None,
+                       trigger_available_now: bool = True):
+    """Start the stream; returns the StreamingQuery (already finished when
+    `trigger_available_now` is set).
+
+    `time_col` is the event time the horizon applies to; `schemas` names the
+    state tables `step` carries; `note` may summarise each batch (for example
+    a count of corrupt messages) into its progress record.
+    """
+    def process(batch_df: DataFrame, batch_id: int) -> None:
+        # Keep the batch's rows: later steps read them, not the source again.
+        batch_df.write.mode("overwrite").parquet(f"{store}/incoming/batch={batch_id}")
+        new = spark.read.parquet(f"{store}/incoming/batch={batch_id}")
+        prev = _progress(spark, store, batch_id - 1)
+        carried = _state(spark, store, batch_id - 1, schemas,
+                         flushed=bool(prev is not None and prev.flushed))
+        seen = new.agg(F.max(F.unix_micros(F.col(time_col))).alias("m"),
+                       F.count(F.lit(1)).alias("n")).collect()[0]
+        prev_max = None if prev is None else prev.max_us
+        prev_h = NOTHING_SETTLED if prev is None or prev.horizon_us is None else prev.horizon_us
+        max_us = max([v for v in (seen.m, prev_max) if v is not None], default=None)
+        horizon = prev_h if max_us is None else max(prev_h, max_us - delay_us)
+        emitted, state = step(new, carried, prev_h, horizon)
+        emitted.write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
+        _write_state(state, store, "state", batch_id)
+        text = note(new) if note else None
+        spark.createDataFrame([(batch_id, max_us, horizon, seen.n, False, text)], PROGRESS) \
+             .write.mode("overwrite").parquet(f"{store}/progress/batch={batch_id}")
+
+    writer = (source.writeStream.foreachBatch(process)
+                    .option("checkpointLocation", f"{store}/checkpoint"))
+    if trigger_available_now:
+        writer = writer.trigger(availableNow=True)
+    query = writer.start()
+    if trigger_available_now:
+        query.awaitTermination()
+    return query
+
+
+def last_batch(spark: SparkSession, store: str) -> int | None:
+    progress = _read(spark, f"{store}/progress")
+    if progress is None:
+        return None
+    return progress.agg(F.max("batch_id")).collect()[0][0]
+
+
+def flush(spark: SparkSession, step: Step, schemas: dict[str, T.StructType],
+          store: str, out: str) -> None:
+    """Settle everything carried after the last batch (end of a bounded replay).
+
+    Writes the remaining output beside the last batch's, and a settled state
+    that the next batch, if any, continues from.
+    """
+    last = last_batch(spark, store)
+    if last is None:
+        return
+    prev = _progress(spark, store, last)
+    if prev.flushed:
+        return
+    carried = _state(spark, store, last, schemas, flushed=False)
+    no_rows = spark.read.parquet(f"{store}/incoming/batch={last}").limit(0)
+    prev_h = NOTHING_SETTLED if prev.horizon_us is None else prev.horizon_us
+    emitted, state = step(no_rows, carried, prev_h, None)
+    emitted.write.mode("overwrite").parquet(f"{out}/batch={last}-flush")
+    _write_state(state, store, "flushed", last)
+    spark.createDataFrame([(last, prev.max_us, prev.max_us, prev.rows, True, prev.note)], PROGRESS) \
+         .write.mode("overwrite").parquet(f"{store}/progress/batch={last}")
+
+
+def read_output(spark: SparkSession, out: str, columns: list[str]) -> DataFrame:
+    return spark.read.parquet(out).select(*columns)
