@@ -14,7 +14,7 @@ from metrogrid.operators import alerts, cleansing, popularity, quality, routes,
 from metrogrid.sources import lines as line_source
 from metrogrid.sources import messages as message_source
 from metrogrid.sources.tables import (read_accident_events, read_ride_events, read_ride_lines,
-                                      read_ride_messages, table_path)
+                                      read_ride_messages, spread, table_path)
 
 # Threshold used when a caller gives none: a cell is popular with more than
 # three pickups (or drop-offs) in a window.
@@ -26,16 +26,24 @@ def _rides(spark: SparkSession, folder: str) -> DataFrame:
     return read_ride_events(spark, table_path(folder, "ride_events"))
 
 
+def _routed_rides(spark: SparkSession, folder: str) -> DataFrame:
+    # Jobs that expand rides into route cells multiply rows by the route length
+    # before their first shuffle: use all cores for that expansion.
+    return spread(_rides(spark, folder))
+
+
 def _accidents(spark: SparkSession, folder: str) -> DataFrame:
     return read_accident_events(spark, table_path(folder, "accident_events"))
 
 
 def _messages(spark: SparkSession, folder: str) -> DataFrame:
-    return read_ride_messages(spark, table_path(folder, "ride_messages"))
+    # Decoding JSON is the costly part of every message job: use all cores.
+    return spread(read_ride_messages(spark, table_path(folder, "ride_messages")))
 
 
 def _lines(spark: SparkSession, folder: str) -> DataFrame:
-    return read_ride_lines(spark, table_path(folder, "ride_lines"))
+    # Parsing text lines is the costly part of every line job: use all cores.
+    return spread(read_ride_lines(spark, table_path(folder, "ride_lines")))
 
 
 # Raw lines and messages.
@@ -123,7 +131,7 @@ def popular_places(spark: SparkSession, folder: str,
 # Routes and accident alerts.
 
 def ride_route_cells(spark: SparkSession, folder: str) -> DataFrame:
-    return routes.ride_route_cells(_rides(spark, folder))
+    return routes.ride_route_cells(_routed_rides(spark, folder))
 
 
 def accident_intervals(spark: SparkSession, folder: str) -> DataFrame:
@@ -131,19 +139,19 @@ def accident_intervals(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def alerts_on_ride_start(spark: SparkSession, folder: str) -> DataFrame:
-    return alerts.alerts_on_ride_start(_rides(spark, folder), _accidents(spark, folder))
+    return alerts.alerts_on_ride_start(_routed_rides(spark, folder), _accidents(spark, folder))
 
 
 def alerts_on_accident_open(spark: SparkSession, folder: str) -> DataFrame:
-    return alerts.alerts_on_accident_open(_rides(spark, folder), _accidents(spark, folder))
+    return alerts.alerts_on_accident_open(_routed_rides(spark, folder), _accidents(spark, folder))
 
 
 def accident_delays(spark: SparkSession, folder: str) -> DataFrame:
-    return alerts.accident_delays(_rides(spark, folder), _accidents(spark, folder))
+    return alerts.accident_delays(_routed_rides(spark, folder), _accidents(spark, folder))
 
 
 def alerted_trip_speeds(spark: SparkSession, folder: str) -> DataFrame:
-    return alerts.alerted_trip_speeds(_rides(spark, folder), _accidents(spark, folder))
+    return alerts.alerted_trip_speeds(_routed_rides(spark, folder), _accidents(spark, folder))
 
 
 def write_result(df: DataFrame, path: str, mode: str = "overwrite") -> None:

@@ -18,8 +18,8 @@ TOPIC = "rides-clean"
 # Timestamps in messages: UTC with milliseconds, e.g. 2026-03-02T00:00:47.154Z.
 JSON_TS_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'"
 JSON_TS_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}\.\d{3}Z$"
-# JSON white space around a message value.
-_JSON_SPACE = r"^[ \t\r\n]+|[ \t\r\n]+$"
+# JSON white space allowed around a message value.
+_JSON_SPACE = " \t\r\n"
 
 DECODED_COLUMNS = ["partition", "offset", "timestamp", "key", "ride_id", "ts", "is_start",
                    "start_lon", "start_lat", "end_lon", "end_lat", "passenger_cnt",
@@ -42,7 +42,7 @@ def encode_ride_messages(events: DataFrame) -> DataFrame:
 
 
 def _value_text() -> Column:
-    return F.regexp_replace(F.col("value").cast("string"), _JSON_SPACE, "")
+    return F.btrim(F.col("value").cast("string"), F.lit(_JSON_SPACE))
 
 
 def _is_json_object(text: Column) -> Column:

@@ -59,3 +59,17 @@ def read_ride_lines(spark: SparkSession, path: str) -> DataFrame:
 def table_path(folder: str, name: str) -> str:
     """Path of table `name` inside a folder of Parquet tables."""
     return f"{folder.rstrip('/')}/{name}.parquet"
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over all cores when it arrives in fewer splits than that.
+
+    A small table stored as one file with one row group is read by a single
+    task; for CPU-heavy parsing that leaves every other core idle. Inputs that
+    already come in at least as many splits as there are cores (any large
+    table) are returned unchanged, so this never adds a shuffle at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)

@@ -6,6 +6,7 @@ import pytest
 
 from metrogrid.compare import diff_rows, duckdb_rows
 from metrogrid.plans import jobs
+from metrogrid.streaming import jobs as streams
 from metrogrid.sql import reference_sql, reference_sql_names
 
 NAMES = reference_sql_names()
@@ -17,12 +18,13 @@ def test_job_matches_reference_sql(spark, data_root, name, scale):
     folder = os.path.join(data_root, scale)
     if not os.path.isdir(folder):
         pytest.skip(f"no {scale} tables")
-    got = getattr(jobs, name)(spark, folder).toPandas()
+    job = getattr(jobs, name, None) or getattr(streams, name)
+    got = job(spark, folder).toPandas()
     want = duckdb_rows(reference_sql(name), folder)
     assert list(got.columns) == list(want.columns)
     assert diff_rows(got, want) == ""
 
 
 def test_every_reference_sql_has_a_job():
-    assert all(hasattr(jobs, n) for n in NAMES)
+    assert all(hasattr(jobs, n) or hasattr(streams, n) for n in NAMES)
     assert len(NAMES) >= 20
