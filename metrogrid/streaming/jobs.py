@@ -133,7 +133,7 @@ def popular_places_stream(spark: SparkSession, folder: str, threshold: int = 3)
 PENDING_RIDES = {"pending": RIDE_EVENT}
 
 
-def _event_time_trip_step(new, carried, prev_h, horizon):
+def _event_time_trip_step(new, carried, prev_h, horizon, stage):
     rows = carried["pending"].unionByName(new.where(F.col("ts").isNotNull()).select(*RIDE_COLUMNS))
     trips, pending = pairing_step(rows, horizon, event_time_order(), "ts", RIDE_COLUMNS)
     return with_speed(trips), {"pending": pending}
@@ -164,7 +164,7 @@ ARRIVAL_STATE = {"pending": T.StructType([RIDE_EVENT["ride_id"], RIDE_EVENT["ts"
                                           TOPIC_MESSAGE["partition"], TOPIC_MESSAGE["offset"]])}
 
 
-def _arrival_trip_step(new, carried, prev_h, horizon):
+def _arrival_trip_step(new, carried, prev_h, horizon, stage):
     decoded = (decode_ride_messages(new)
                .where(F.col("ride_id").isNotNull() & F.col("ts").isNotNull() & F.col("is_start").isNotNull())
                .select(*ARRIVAL_COLUMNS))
@@ -206,18 +206,27 @@ PLACED = T.StructType(list(ACCIDENT_EVENT.fields) + [T.StructField("cell_id", T.
 ALERT_STATE = {"rides": ROUTED, "accidents": PLACED}
 
 
-def _alert_step(new, carried, prev_h, horizon, grid: GridSpec = CITY_GRID):
+def _alert_step(new, carried, prev_h, horizon, stage, grid: GridSpec = CITY_GRID):
     rides_new = alert_ops.usable_ride_events(new.where(F.col("kind") == "ride").select(*RIDE_COLUMNS), grid)
-    routed_new = with_route_cells(
-        rides_new.select(*alert_ops.RIDE_PAYLOAD, "is_start"), grid)
+    routed_new = with_route_cells(rides_new.select(*alert_ops.RIDE_PAYLOAD, "is_start"), grid)
     routed_new = routed_new.withColumn("ord", event_ord("ts", ride_rank()))
     acc_new = alert_ops.usable_accidents(
         new.where(F.col("kind") == "accident").select(*ACCIDENT_EVENT.fieldNames()), grid)
+    acc = stage(carried["accidents"].unionByName(acc_new.select(*PLACED.fieldNames())), "accidents")
     routed = carried["rides"].unionByName(routed_new.select(*ROUTED.fieldNames()))
-    acc = carried["accidents"].unionByName(acc_new.select(*PLACED.fieldNames()))
-
-    found = (alert_ops.start_alerts(routed, acc, "ride_start")
-             .unionByName(alert_ops.open_alerts(routed, acc, "accident_open")))
+    # Next event of the same ride in the same cell, computed once: it gives
+    # both the rides' lifetimes for alerts and the rides still open.
+    order = [F.col("ord"), F.col("start_lon"), F.col("start_lat"), F.col("end_lon"), F.col("end_lat")]
+    ride_next = stage(with_neighbors(routed, ["cell_id", "ride_id"], order, ts_us("ts"),
+                                     {"ord": F.col("ord")}, prev=False, next=True)
+                      .withColumn("hi", F.col("next.ord")).drop("next"), "rides")
+
+    # Alerts can only arise in cells that have seen an accident OPEN.
+    in_acc_cells = ride_next.join(F.broadcast(alert_ops.accident_cells(acc)), "cell_id", "left_semi")
+    pieces = (in_acc_cells.where(F.col("is_start"))
+              .select("cell_id", *alert_ops.RIDE_PAYLOAD, F.col("ord").alias("lo"), "hi"))
+    found = (alert_ops.start_alerts(in_acc_cells.drop("hi"), acc, "ride_start")
+             .unionByName(alert_ops.open_alerts_from_pieces(pieces, acc, "accident_open")))
     when_us = ts_us("alert_ts")
     settled_alert = when_us > F.lit(prev_h)
     if horizon is not None:
@@ -232,11 +241,7 @@ def _alert_step(new, carried, prev_h, horizon, grid: GridSpec = CITY_GRID):
             return next_ord.isNull()
         return next_ord.isNull() | (next_ord > F.lit(horizon * 4 + 3))
 
-    ride_next = with_neighbors(
-        routed, ["cell_id", "ride_id"],
-        [F.col("ord"), F.col("start_lon"), F.col("start_lat"), F.col("end_lon"), F.col("end_lat")],
-        ts_us("ts"), {"ord": F.col("ord")}, prev=False, next=True)
-    ride_state = ride_next.where(unsettled("ts") | (F.col("is_start") & still_open(F.col("next.ord"))))
+    ride_state = ride_next.where(unsettled("ts") | (F.col("is_start") & still_open(F.col("hi"))))
     acc_next = acc.withColumn("_next", F.lead("ord").over(
         Window.partitionBy("cell_id", "accident_id").orderBy("ord")))
     acc_state = acc_next.where(unsettled("ts") | (~F.col("is_cleared") & still_open(F.col("_next"))))

@@ -25,9 +25,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# step(new rows, carried state tables, previous horizon, new horizon)
+# stage(df, name) writes an intermediate result of the current step below the
+# store and returns it read back, so a step can reuse it without recomputing.
+Stage = Callable[[DataFrame, str], DataFrame]
+# step(new rows, carried state tables, previous horizon, new horizon, stage)
 #   -> (rows to emit, state tables to carry); a horizon of None settles all.
-Step = Callable[[DataFrame, dict[str, DataFrame], int | None, int | None],
+Step = Callable[[DataFrame, dict[str, DataFrame], int | None, int | None, Stage],
                 tuple[DataFrame, dict[str, DataFrame]]]
 
 PROGRESS = T.StructType([
@@ -62,6 +65,14 @@ def _state(spark: SparkSession, store: str, batch: int, schemas: dict[str, T.Str
     return out
 
 
+def _stager(spark: SparkSession, store: str, tag: str) -> Stage:
+    def stage(df: DataFrame, name: str) -> DataFrame:
+        path = f"{store}/work/{name}/batch={tag}"
+        df.write.mode("overwrite").parquet(path)
+        return spark.read.parquet(path)
+    return stage
+
+
 def _write_state(state: dict[str, DataFrame], store: str, kind: str, batch: int) -> None:
     for name, df in state.items():
         df.write.mode("overwrite").parquet(f"{store}/{kind}/{name}/batch={batch}")
@@ -95,7 +106,7 @@ def run_settled_stream(spark: SparkSession, source: DataFrame, step: Step, time_
         prev_h = NOTHING_SETTLED if prev is None or prev.horizon_us is None else prev.horizon_us
         max_us = max([v for v in (seen.m, prev_max) if v is not None], default=None)
         horizon = prev_h if max_us is None else max(prev_h, max_us - delay_us)
-        emitted, state = step(new, carried, prev_h, horizon)
+        emitted, state = step(new, carried, prev_h, horizon, _stager(spark, store, str(batch_id)))
         emitted.write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
         _write_state(state, store, "state", batch_id)
         text = note(new) if note else None
@@ -135,7 +146,7 @@ def flush(spark: SparkSession, step: Step, schemas: dict[str, T.StructType],
     carried = _state(spark, store, last, schemas, flushed=False)
     no_rows = spark.read.parquet(f"{store}/incoming/batch={last}").limit(0)
     prev_h = NOTHING_SETTLED if prev.horizon_us is None else prev.horizon_us
-    emitted, state = step(no_rows, carried, prev_h, None)
+    emitted, state = step(no_rows, carried, prev_h, None, _stager(spark, store, f"{last}-flush"))
     emitted.write.mode("overwrite").parquet(f"{out}/batch={last}-flush")
     _write_state(state, store, "flushed", last)
     spark.createDataFrame([(last, prev.max_us, prev.max_us, prev.rows, True, prev.note)], PROGRESS) \
