@@ -7,7 +7,7 @@ import argparse
 from metrogrid.plans import jobs
 from metrogrid.session import build_session
 
-JOBS = sorted(n for n in dir(jobs) if not n.startswith("_") and n != "write_result"
+JOBS = sorted(n for n in dir(jobs) if not n.startswith(("_", "run_")) and n != "write_result"
               and getattr(getattr(jobs, n), "__module__", "") == jobs.__name__)
 
 

@@ -157,3 +157,47 @@ def alerted_trip_speeds(spark: SparkSession, folder: str) -> DataFrame:
 def write_result(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Store a job's result as a Parquet table."""
     df.write.mode(mode).parquet(path)
+
+
+# Jobs with explicit inputs and outputs, as scheduled in production.
+
+def run_ride_cleansing(spark: SparkSession, rides_path: str, output: str,
+                       servers: str | None = None) -> None:
+    """Cleanse the ride events at `rides_path`; write the messages to the folder
+    `output`, or to the topic named `output` on `servers` when given."""
+    messages = cleansing.ride_cleansing(read_ride_events(spark, rides_path))
+    if servers:
+        message_source.write_topic(messages, servers, output)
+    else:
+        write_result(messages, output)
+
+
+def run_average_ride_speed(spark: SparkSession, servers: str, group: str, topic: str,
+                           output: str) -> None:
+    """Read the whole cleansed-rides topic as consumer `group`, pair trips in
+    arrival order and write their speeds to `output`."""
+    messages = message_source.read_topic(spark, servers, topic, group)
+    decoded = message_source.decode_ride_messages(messages)
+    write_result(trips.with_speed(trips.pair_trips_in_arrival_order(decoded)), output)
+
+
+def run_popular_places(spark: SparkSession, rides_path: str, threshold: int, output: str) -> None:
+    """Popular places of the ride events at `rides_path` into `output`."""
+    popularity.check_threshold(threshold)
+    write_result(popularity.popular_places(read_ride_events(spark, rides_path), threshold), output)
+
+
+def run_accident_delays(spark: SparkSession, rides_path: str, accidents_path: str,
+                        output: str) -> None:
+    """Accident alerts from the two event tables into `output`."""
+    rides = spread(read_ride_events(spark, rides_path))
+    write_result(alerts.accident_delays(rides, read_accident_events(spark, accidents_path)), output)
+
+
+def run_line_parsing(spark: SparkSession, lines_path: str, events_output: str,
+                     quarantine_output: str) -> None:
+    """Parse a raw ride-line table: accepted events to one table, rejected
+    lines with reasons to the quarantine table."""
+    lines = spread(read_ride_lines(spark, lines_path))
+    write_result(line_source.parse_ride_lines(lines), events_output)
+    write_result(line_source.rejected_ride_lines(lines), quarantine_output)

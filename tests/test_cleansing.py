@@ -40,3 +40,23 @@ def test_ride_cleansing_from_lines_round_trip(spark, data_root):
     parsed = parse_ride_lines(read_ride_lines(spark, table_path(folder, "ride_lines")))
     want = parsed.where(ride_in_box()).select(*RIDE_COLUMNS)
     assert diff_rows(back.select(*RIDE_COLUMNS).toPandas(), want.toPandas()) == ""
+
+
+def test_run_jobs_write_tables(spark, data_root, scratch_dir):
+    folder = os.path.join(data_root, "sf0.001")
+    rides = table_path(folder, "ride_events")
+    jobs.run_ride_cleansing(spark, rides, os.path.join(scratch_dir, "clean"))
+    jobs.run_popular_places(spark, rides, 1, os.path.join(scratch_dir, "popular"))
+    jobs.run_accident_delays(spark, rides, table_path(folder, "accident_events"),
+                             os.path.join(scratch_dir, "alerts"))
+    jobs.run_line_parsing(spark, table_path(folder, "ride_lines"), os.path.join(scratch_dir, "ev"),
+                          os.path.join(scratch_dir, "bad"))
+    assert spark.read.parquet(os.path.join(scratch_dir, "clean")).count() == \
+        jobs.ride_cleansing(spark, folder).count()
+    assert spark.read.parquet(os.path.join(scratch_dir, "popular")).count() == \
+        jobs.popular_places(spark, folder, 1).count()
+    lines = read_ride_lines(spark, table_path(folder, "ride_lines")).count()
+    assert (spark.read.parquet(os.path.join(scratch_dir, "ev")).count()
+            + spark.read.parquet(os.path.join(scratch_dir, "bad")).count()) == lines
+    with pytest.raises(ValueError):
+        jobs.run_popular_places(spark, rides, 2.5, os.path.join(scratch_dir, "never"))
