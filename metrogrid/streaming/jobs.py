@@ -9,6 +9,8 @@ shared checkpoint folder and return what was written.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -206,7 +208,8 @@ PLACED = T.StructType(list(ACCIDENT_EVENT.fields) + [T.StructField("cell_id", T.
 ALERT_STATE = {"rides": ROUTED, "accidents": PLACED}
 
 
-def _alert_step(new, carried, prev_h, horizon, stage, grid: GridSpec = CITY_GRID):
+def _alert_step(new, carried, prev_h, horizon, stage, grid: GridSpec = CITY_GRID,
+                max_open_us: int | None = None):
     rides_new = alert_ops.usable_ride_events(new.where(F.col("kind") == "ride").select(*RIDE_COLUMNS), grid)
     routed_new = with_route_cells(rides_new.select(*alert_ops.RIDE_PAYLOAD, "is_start"), grid)
     routed_new = routed_new.withColumn("ord", event_ord("ts", ride_rank()))
@@ -225,8 +228,9 @@ def _alert_step(new, carried, prev_h, horizon, stage, grid: GridSpec = CITY_GRID
     in_acc_cells = ride_next.join(F.broadcast(alert_ops.accident_cells(acc)), "cell_id", "left_semi")
     pieces = (in_acc_cells.where(F.col("is_start"))
               .select("cell_id", *alert_ops.RIDE_PAYLOAD, F.col("ord").alias("lo"), "hi"))
-    found = (alert_ops.start_alerts(in_acc_cells.drop("hi"), acc, "ride_start")
-             .unionByName(alert_ops.open_alerts_from_pieces(pieces, acc, "accident_open")))
+    found = (alert_ops.start_alerts(in_acc_cells.drop("hi"), acc, "ride_start", max_open_us)
+             .unionByName(alert_ops.open_alerts_from_pieces(pieces, acc, "accident_open",
+                                                            max_open_us)))
     when_us = ts_us("alert_ts")
     settled_alert = when_us > F.lit(prev_h)
     if horizon is not None:
@@ -237,9 +241,14 @@ def _alert_step(new, carried, prev_h, horizon, stage, grid: GridSpec = CITY_GRID
         return F.lit(False) if horizon is None else ts_us(c) > F.lit(horizon)
 
     def still_open(next_ord):
-        if horizon is None:
-            return next_ord.isNull()
-        return next_ord.isNull() | (next_ord > F.lit(horizon * 4 + 3))
+        # Open entities are carried unless closed by the horizon, or, with a
+        # cap, opened so long ago that they can match nothing later.
+        is_open = next_ord.isNull()
+        if horizon is not None:
+            is_open = is_open | (next_ord > F.lit(horizon * 4 + 3))
+            if max_open_us is not None:
+                is_open = is_open & (F.col("ord") + F.lit(max_open_us * 4) > F.lit(horizon * 4 + 3))
+        return is_open
 
     ride_state = ride_next.where(unsettled("ts") | (F.col("is_start") & still_open(F.col("hi"))))
     acc_next = acc.withColumn("_next", F.lead("ord").over(
@@ -258,11 +267,16 @@ def tagged_events(rides: DataFrame, accidents: DataFrame) -> DataFrame:
 
 def run_accident_alert_stream(spark: SparkSession, rides: DataFrame, accidents: DataFrame,
                               store: str, out: str, lateness_us: int = RIDE_LATENESS_US,
-                              end_of_input: bool = True) -> DataFrame:
-    settle.run_settled_stream(spark, tagged_events(rides, accidents), _alert_step, "ts",
+                              end_of_input: bool = True, grid: GridSpec = CITY_GRID,
+                              max_open_us: int | None = None) -> DataFrame:
+    """Alerts from a ride stream and an accident stream. With `max_open_us`,
+    rides and accidents count as open at most that long (as in the batch job),
+    which also bounds the carried state."""
+    step = partial(_alert_step, grid=grid, max_open_us=max_open_us)
+    settle.run_settled_stream(spark, tagged_events(rides, accidents), step, "ts",
                               ALERT_STATE, store, out, lateness_us)
     if end_of_input:
-        settle.flush(spark, _alert_step, ALERT_STATE, store, out)
+        settle.flush(spark, step, ALERT_STATE, store, out)
     return settle.read_output(spark, out, ALERT_COLUMNS)
 
 

@@ -126,3 +126,23 @@ def test_incremental_loads_are_rerunnable(spark, small, scratch_dir):
     got_counts = incremental.read_window_counts(spark, counts_store)
     assert diff_rows(got_counts.toPandas(), sliding_cell_counts(events).toPandas()) == ""
 
+
+
+def test_alert_stream_with_cap_equals_batch_with_cap(spark, small, scratch_dir):
+    events = read_ride_events(spark, table_path(small, "ride_events"))
+    accidents = read_accident_events(spark, table_path(small, "accident_events"))
+    ride_slices = write_slices(events, "ts", os.path.join(scratch_dir, "slices", "rides"), "rides")
+    acc_slices = write_slices(accidents, "ts", os.path.join(scratch_dir, "slices", "accs"), "accs")
+    store, out = os.path.join(scratch_dir, "store"), os.path.join(scratch_dir, "out")
+    cap = 2 * HOUR_US
+    for upto, final in ((len(ride_slices) // 2, False), (len(ride_slices), True)):
+        rides = stream_files(spark, staged_folder(scratch_dir, "rides", ride_slices, upto),
+                             RIDE_EVENT, "rides-*.parquet", max_files_per_trigger=1)
+        accs = stream_files(spark, staged_folder(scratch_dir, "accs", acc_slices,
+                                                 len(acc_slices) * upto // len(ride_slices)),
+                            ACCIDENT_EVENT, "accs-*.parquet", max_files_per_trigger=1)
+        got = streams.run_accident_alert_stream(spark, rides, accs, store, out,
+                                                lateness_us=20 * HOUR_US, end_of_input=final,
+                                                max_open_us=cap)
+    want = accident_delays(events, accidents, max_open_us=cap)
+    assert diff_rows(got.toPandas(), want.toPandas()) == ""
