@@ -46,9 +46,17 @@ def _table_stream(spark: SparkSession, folder: str, name: str, schema, max_files
 # Cleansing: stateless, written by the file sink exactly once.
 
 def run_ride_cleansing_stream(spark: SparkSession, rides: DataFrame, out: str, store: str,
-                              grid: GridSpec = CITY_GRID, available_now: bool = True):
-    writer = (ride_cleansing(rides, grid).writeStream.format("parquet")
-              .option("path", out).option("checkpointLocation", f"{store}/checkpoint"))
+                              grid: GridSpec = CITY_GRID, available_now: bool = True,
+                              servers: str | None = None):
+    """Append cleansed messages to the folder `out` (exactly once), or, with
+    `servers`, to the topic named `out` (at least once)."""
+    messages = ride_cleansing(rides, grid).writeStream
+    if servers:
+        writer = (messages.format("kafka").option("kafka.bootstrap.servers", servers)
+                  .option("topic", out))
+    else:
+        writer = messages.format("parquet").option("path", out)
+    writer = writer.option("checkpointLocation", f"{store}/checkpoint")
     if available_now:
         writer = writer.trigger(availableNow=True)
     query = writer.start()
@@ -225,7 +233,7 @@ def _alert_step(new, carried, prev_h, horizon, stage, grid: GridSpec = CITY_GRID
                       .withColumn("hi", F.col("next.ord")).drop("next"), "rides")
 
     # Alerts can only arise in cells that have seen an accident OPEN.
-    in_acc_cells = ride_next.join(F.broadcast(alert_ops.accident_cells(acc)), "cell_id", "left_semi")
+    in_acc_cells = ride_next.join(F.broadcast(alert_ops.cells_with_accidents(acc)), "cell_id", "left_semi")
     pieces = (in_acc_cells.where(F.col("is_start"))
               .select("cell_id", *alert_ops.RIDE_PAYLOAD, F.col("ord").alias("lo"), "hi"))
     found = (alert_ops.start_alerts(in_acc_cells.drop("hi"), acc, "ride_start", max_open_us)
