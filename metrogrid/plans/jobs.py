@@ -83,6 +83,10 @@ def accident_events_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     return quality.accident_events_quarantine(_accidents(spark, folder))
 
 
+def ride_event_quality_hourly(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.ride_event_quality_hourly(_rides(spark, folder))
+
+
 # Cleansing.
 
 def ride_cleansing(spark: SparkSession, folder: str) -> DataFrame:
@@ -111,6 +115,10 @@ def unpaired_ride_events(spark: SparkSession, folder: str) -> DataFrame:
     return trips.unpaired_ride_events(_rides(spark, folder))
 
 
+def cell_speed_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return trips.cell_speed_profile(_rides(spark, folder))
+
+
 def average_ride_speed(spark: SparkSession, folder: str) -> DataFrame:
     """Trips and speeds from the cleansed-rides topic, paired in arrival order."""
     decoded = message_source.decode_ride_messages(_messages(spark, folder))
