@@ -42,3 +42,15 @@ def avg_speed(distance: str = "travel_distance", start_ts: str = "start_ts",
     """
     dur = duration_ms(start_ts, end_ts)
     return F.when(dur != 0, F.col(distance) / dur.cast("double") * F.lit(3_600_000.0))
+
+
+def ride_ord() -> Column:
+    """Order value of a ride event: time, then START before END."""
+    return event_ord("ts", ride_rank())
+
+
+def ride_fields_of_ord(o: Column) -> dict[str, Column]:
+    """What a ride order value determines: kind, time in microseconds, time."""
+    t_us = F.call_function("div", o, F.lit(N_RANKS).cast("long"))
+    return {"is_start": (o % N_RANKS) == RANK_START, "t_us": t_us,
+            "ts": F.timestamp_micros(t_us)}

@@ -20,12 +20,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from metrogrid.functions.events import ride_fields_of_ord, ride_ord
 from metrogrid.operators.sequence import DEFAULT_CHUNK_US, with_neighbors
 
 
 def pairing_step(rows: DataFrame, horizon_us: int | None, order: Sequence[Column],
                  time_col: str, columns: Sequence[str],
-                 chunk_us: int = DEFAULT_CHUNK_US) -> tuple[DataFrame, DataFrame]:
+                 chunk_us: int = DEFAULT_CHUNK_US,
+                 event_time: bool = True) -> tuple[DataFrame, DataFrame]:
     """Return (trips, carried rows) for carried state plus new rows in `rows`.
 
     `order` orders one ride's events; `time_col` is the timestamp the order
@@ -33,10 +35,14 @@ def pairing_step(rows: DataFrame, horizon_us: int | None, order: Sequence[Column
     end_ts and travel_distance; carried rows keep `columns`.
     """
     t_us = F.unix_micros(F.col(time_col))
+    # In event-time order a neighbour's kind and time follow from its order
+    # value, so chunk edges can be aggregated.
     marked = with_neighbors(
         rows, ["ride_id"], order, t_us,
         {"is_start": F.col("is_start"), "ts": F.col("ts"), "t_us": t_us},
-        prev=True, next=True, chunk_us=chunk_us)
+        prev=True, next=True, chunk_us=chunk_us,
+        edge_ord=ride_ord() if event_time else None,
+        payload_of=ride_fields_of_ord if event_time else None)
     settled = F.lit(True) if horizon_us is None else t_us <= F.lit(horizon_us)
     next_unsettled = (F.col("next").isNull() if horizon_us is None
                       else F.col("next").isNull() | (F.col("next.t_us") > F.lit(horizon_us)))

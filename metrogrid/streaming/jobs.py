@@ -180,7 +180,8 @@ def _arrival_trip_step(new, carried, prev_h, horizon, stage):
                .select(*ARRIVAL_COLUMNS))
     rows = carried["pending"].unionByName(decoded)
     order = [F.col("timestamp"), F.col("partition"), F.col("offset")]
-    trips, pending = pairing_step(rows, horizon, order, "timestamp", ARRIVAL_COLUMNS)
+    trips, pending = pairing_step(rows, horizon, order, "timestamp", ARRIVAL_COLUMNS,
+                                  event_time=False)
     return with_speed(trips), {"pending": pending}
 
 
@@ -229,7 +230,8 @@ def _alert_step(new, carried, prev_h, horizon, stage, grid: GridSpec = CITY_GRID
     # both the rides' lifetimes for alerts and the rides still open.
     order = [F.col("ord"), F.col("start_lon"), F.col("start_lat"), F.col("end_lon"), F.col("end_lat")]
     ride_next = stage(with_neighbors(routed, ["cell_id", "ride_id"], order, ts_us("ts"),
-                                     {"ord": F.col("ord")}, prev=False, next=True)
+                                     {"ord": F.col("ord")}, prev=False, next=True,
+                                     edge_ord=F.col("ord"), payload_of=lambda o: {"ord": o})
                       .withColumn("hi", F.col("next.ord")).drop("next"), "rides")
 
     # Alerts can only arise in cells that have seen an accident OPEN.
