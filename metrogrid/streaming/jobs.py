@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -261,9 +261,10 @@ def _alert_step(new, carried, prev_h, horizon, stage, grid: GridSpec = CITY_GRID
         return is_open
 
     ride_state = ride_next.where(unsettled("ts") | (F.col("is_start") & still_open(F.col("hi"))))
-    acc_next = acc.withColumn("_next", F.lead("ord").over(
-        Window.partitionBy("cell_id", "accident_id").orderBy("ord")))
-    acc_state = acc_next.where(unsettled("ts") | (~F.col("is_cleared") & still_open(F.col("_next"))))
+    acc_next = alert_ops.with_accident_neighbors(acc, ["cell_id", "accident_id"],
+                                                 alert_ops.DEFAULT_CHUNK_US)
+    acc_state = acc_next.where(unsettled("ts")
+                               | (~F.col("is_cleared") & still_open(F.col("next.ord"))))
     return alerts_out, {"rides": ride_state.select(*ROUTED.fieldNames()),
                         "accidents": acc_state.select(*PLACED.fieldNames())}
 
