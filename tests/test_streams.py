@@ -10,7 +10,7 @@ from metrogrid.operators.alerts import accident_delays
 from metrogrid.operators.popularity import popular_cells, popular_places, sliding_cell_counts
 from metrogrid.operators.trips import (pair_trips, pair_trips_in_arrival_order, trip_speeds,
                                        with_speed)
-from metrogrid.plans import incremental
+from metrogrid.plans import incremental, jobs
 from metrogrid.sources.messages import decode_ride_messages
 from metrogrid.sources.tables import (read_accident_events, read_ride_events, read_ride_messages,
                                       table_path)
@@ -146,3 +146,19 @@ def test_alert_stream_with_cap_equals_batch_with_cap(spark, small, scratch_dir):
                                                 max_open_us=cap)
     want = accident_delays(events, accidents, max_open_us=cap)
     assert diff_rows(got.toPandas(), want.toPandas()) == ""
+
+
+@pytest.mark.parametrize("stream_job,batch_job", [
+    (streams.ride_cleansing_stream, "ride_cleansing"),
+    (streams.popular_places_stream, "popular_places"),
+    (streams.trip_speeds_stream, "trip_speeds"),
+    (streams.average_ride_speed_stream, "average_ride_speed"),
+    (streams.accident_delays_stream, "accident_delays"),
+    (incremental.incremental_trip_load, "pair_trips"),
+    (incremental.incremental_window_counts, "sliding_cell_counts"),
+])
+def test_stream_forms_on_odd_tables(spark, data_root, stream_job, batch_job):
+    folder = os.path.join(data_root, "odd")
+    got = stream_job(spark, folder).toPandas()
+    want = getattr(jobs, batch_job)(spark, folder).toPandas()
+    assert diff_rows(got, want) == ""
