@@ -226,16 +226,21 @@ def _alert_step(new, carried, prev_h, horizon, stage, grid: GridSpec = CITY_GRID
         new.where(F.col("kind") == "accident").select(*ACCIDENT_EVENT.fieldNames()), grid)
     acc = stage(carried["accidents"].unionByName(acc_new.select(*PLACED.fieldNames())), "accidents")
     routed = carried["rides"].unionByName(routed_new.select(*ROUTED.fieldNames()))
-    # Next event of the same ride in the same cell, computed once: it gives
-    # both the rides' lifetimes for alerts and the rides still open.
     order = [F.col("ord"), F.col("start_lon"), F.col("start_lat"), F.col("end_lon"), F.col("end_lat")]
-    ride_next = stage(with_neighbors(routed, ["cell_id", "ride_id"], order, ts_us("ts"),
-                                     {"ord": F.col("ord")}, prev=False, next=True,
-                                     edge_ord=F.col("ord"), payload_of=lambda o: {"ord": o})
-                      .withColumn("hi", F.col("next.ord")).drop("next"), "rides")
 
-    # Alerts can only arise in cells that have seen an accident OPEN.
-    in_acc_cells = ride_next.join(F.broadcast(alert_ops.cells_with_accidents(acc)), "cell_id", "left_semi")
+    def next_in_cell(rows):
+        # Next event of the same ride in the same cell: it ends a ride's piece
+        # for alerts, and tells which rides are still open.
+        return (with_neighbors(rows, ["cell_id", "ride_id"], order, ts_us("ts"),
+                               {"ord": F.col("ord")}, prev=False, next=True,
+                               edge_ord=F.col("ord"), payload_of=lambda o: {"ord": o})
+                .withColumn("hi", F.col("next.ord")).drop("next"))
+
+    # Alerts can only arise in cells that have seen an accident OPEN, and a
+    # ride's neighbours in a cell depend only on that cell's rows.
+    in_acc_cells = next_in_cell(
+        routed.join(F.broadcast(alert_ops.cells_with_accidents(acc)), "cell_id", "left_semi"))
+    ride_next = next_in_cell(routed)
     pieces = (in_acc_cells.where(F.col("is_start"))
               .select("cell_id", *alert_ops.RIDE_PAYLOAD, F.col("ord").alias("lo"), "hi"))
     found = (alert_ops.start_alerts(in_acc_cells.drop("hi"), acc, "ride_start", max_open_us)

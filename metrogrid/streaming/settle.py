@@ -25,6 +25,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from metrogrid.sources.tables import spread
+
 # stage(df, name) writes an intermediate result of the current step below the
 # store and returns it read back, so a step can reuse it without recomputing.
 Stage = Callable[[DataFrame, str], DataFrame]
@@ -96,7 +98,8 @@ def run_settled_stream(spark: SparkSession, source: DataFrame, step: Step, time_
     def process(batch_df: DataFrame, batch_id: int) -> None:
         # Keep the batch's rows: later steps read them, not the source again.
         batch_df.write.mode("overwrite").parquet(f"{store}/incoming/batch={batch_id}")
-        new = spark.read.parquet(f"{store}/incoming/batch={batch_id}")
+        # A small batch may come back as one split; spread it before the step.
+        new = spread(spark.read.parquet(f"{store}/incoming/batch={batch_id}"))
         prev = _progress(spark, store, batch_id - 1)
         carried = _state(spark, store, batch_id - 1, schemas,
                          flushed=bool(prev is not None and prev.flushed))
