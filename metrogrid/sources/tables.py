@@ -30,12 +30,20 @@ def check_schema(found: T.StructType, declared: T.StructType, what: str) -> None
         raise ValueError(f"{what} does not match its declared schema: " + "; ".join(problems))
 
 
+def use_utc(spark: SparkSession) -> None:
+    """Event times are UTC: parsing and formatting times, UTC days and hours
+    all follow the session time zone, so the jobs pin it."""
+    if spark.conf.get("spark.sql.session.timeZone") != "UTC":
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
 def read_table(spark: SparkSession, path: str, schema: T.StructType, what: str) -> DataFrame:
     """Read Parquet at `path` with `schema`, after checking the files' own schema.
 
     The check reads only file footers. Reading with the declared schema keeps
     Spark from inferring anything and lets it prune columns and push filters.
     """
+    use_utc(spark)
     check_schema(spark.read.parquet(path).schema, schema, what)
     return spark.read.schema(schema).parquet(path)
 

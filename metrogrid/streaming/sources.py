@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from metrogrid.sources.tables import use_utc
+
 
 def stream_files(spark: SparkSession, folder: str, schema: T.StructType,
                  pattern: str = "*.parquet", max_files_per_trigger: int | None = None) -> DataFrame:
@@ -13,6 +15,7 @@ def stream_files(spark: SparkSession, folder: str, schema: T.StructType,
     New files dropped into the folder are picked up by later micro-batches; the
     stream's checkpoint remembers which files were read.
     """
+    use_utc(spark)
     reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
