@@ -65,18 +65,23 @@ def _c(col: str | Column) -> Column:
 
 
 def in_box(lon: str | Column, lat: str | Column, grid: GridSpec = CITY_GRID) -> Column:
-    """True when the point lies in the box, edges included; NULL or NaN fails.
+    """The point lies in the box, edges included; NaN fails, NULL gives NULL.
 
-    The result is never NULL, so it can be negated safely.
+    Plain range comparisons, so as a filter it reaches the Parquet scan and
+    row groups outside the box are skipped. Use `in_box_flag` to negate.
     """
     lon, lat = _c(lon), _c(lat)
-    inside = (lon.between(grid.lon_min, grid.lon_max)
-              & lat.between(grid.lat_min, grid.lat_max))
-    return F.coalesce(inside, F.lit(False))
+    return (lon.between(grid.lon_min, grid.lon_max)
+            & lat.between(grid.lat_min, grid.lat_max))
+
+
+def in_box_flag(lon: str | Column, lat: str | Column, grid: GridSpec = CITY_GRID) -> Column:
+    """Like `in_box`, but never NULL (a NULL coordinate gives False)."""
+    return F.coalesce(in_box(lon, lat, grid), F.lit(False))
 
 
 def ride_in_box(grid: GridSpec = CITY_GRID) -> Column:
-    """Pickup and drop-off of a ride event both lie in the box."""
+    """Filter: pickup and drop-off of a ride event both lie in the box."""
     return in_box("start_lon", "start_lat", grid) & in_box("end_lon", "end_lat", grid)
 
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from metrogrid.functions.geo import CITY_GRID, GridSpec, in_box
+from metrogrid.functions.geo import CITY_GRID, GridSpec, in_box_flag
 from metrogrid.schemas import ACCIDENT_COLUMNS, RIDE_COLUMNS
 
 
@@ -34,7 +34,7 @@ def ride_event_problem(grid: GridSpec = CITY_GRID) -> Column:
         bad_coord = bad_coord | _bad_number(c)
     bad_coord = (bad_coord | ~_valid_lon("start_lon") | ~_valid_lon("end_lon")
                  | ~_valid_lat("start_lat") | ~_valid_lat("end_lat"))
-    inside = in_box("start_lon", "start_lat", grid) & in_box("end_lon", "end_lat", grid)
+    inside = in_box_flag("start_lon", "start_lat", grid) & in_box_flag("end_lon", "end_lat", grid)
     return (F.when(F.col("ts").isNull(), "no_time")
              .when(bad_coord, "bad_coordinate")
              .when(~inside, "outside_area"))
@@ -51,7 +51,7 @@ def accident_events_quarantine(accidents: DataFrame, grid: GridSpec = CITY_GRID)
     """Accident reports without a time, without a position, or outside the box."""
     reason = (F.when(F.col("ts").isNull(), "no_time")
                .when(_bad_number("lon") | _bad_number("lat"), "no_position")
-               .when(~in_box("lon", "lat", grid), "outside_area"))
+               .when(~in_box_flag("lon", "lat", grid), "outside_area"))
     return (accidents.withColumn("reason", reason)
                      .where(F.col("reason").isNotNull())
                      .select(*ACCIDENT_COLUMNS, "reason"))
