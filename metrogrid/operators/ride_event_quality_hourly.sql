@@ -1,5 +1,5 @@
 -- Per UTC hour and kind: all ride events, usable ones, and those set aside by reason.
-WITH judged AS (
+WITH classified AS (
   SELECT date_trunc('hour', ts) AS hour_start, is_start,
     CASE WHEN ts IS NULL THEN 'no_time'
          WHEN start_lon IS NULL OR start_lat IS NULL OR end_lon IS NULL OR end_lat IS NULL
@@ -16,5 +16,5 @@ SELECT hour_start, is_start, count(*) AS events,
        count(*) FILTER (WHERE problem = 'bad_coordinate') AS bad_coordinate,
        count(*) FILTER (WHERE problem = 'outside_area') AS outside_area,
        count(*) FILTER (WHERE problem = 'no_time') AS no_time
-FROM judged
+FROM classified
 GROUP BY hour_start, is_start

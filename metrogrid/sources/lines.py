@@ -76,8 +76,8 @@ def _classified(lines: DataFrame) -> DataFrame:
                .when(F.col("_f0") == "ride_id", "header")
                .when(F.col("_n") != N_FIELDS, "field_count")
                .when(~_all_valid(cols), "bad_value"))
-    judged = fields.withColumn("reason", reason)
-    return judged.select("*", *[F.when(F.col("reason").isNull(), e).alias(f"_p_{n}")
+    classified = fields.withColumn("reason", reason)
+    return classified.select("*", *[F.when(F.col("reason").isNull(), e).alias(f"_p_{n}")
                                 for n, e in cols.items()])
 
 

@@ -4,7 +4,7 @@ WITH split_lines AS (
          list_transform(string_split(body, ','), lambda x: regexp_replace(x, '^[ \t]+|[ \t]+$', '', 'g')) AS f
   FROM (SELECT *, CASE WHEN suffix(line, chr(13)) THEN left(line, length(line) - 1) ELSE line END AS body
         FROM ride_lines)
-), judged AS (
+), classified AS (
   SELECT *,
     CASE WHEN regexp_full_match(body, '[ \t]*') THEN 'empty'
          WHEN regexp_replace(string_split(body, ',')[1], '^[ \t]+|[ \t]+$', '', 'g') = 'ride_id' THEN 'header'
@@ -29,5 +29,5 @@ SELECT file_name, line_no, CAST(f[1] AS BIGINT) AS ride_id,
        CAST(nullif(f[6], '') AS DOUBLE) AS end_lon, CAST(nullif(f[7], '') AS DOUBLE) AS end_lat,
        CAST(nullif(f[8], '') AS SMALLINT) AS passenger_cnt,
        CAST(nullif(f[9], '') AS DOUBLE) AS travel_distance
-FROM judged
+FROM classified
 WHERE reason IS NULL
