@@ -112,8 +112,7 @@ def read_ride_files(spark: SparkSession, path: str) -> DataFrame:
     pieces = F.split(text, "\n", -1)
     # A final newline ends the last line; it does not start another one.
     lines = F.when(text.endswith("\n"), F.slice(pieces, 1, F.size(pieces) - 1)).otherwise(pieces)
-    files = (spark.read.option("wholetext", "true").text(path)
-                  .withColumn("file_name", F.input_file_name()))
+    files = spark.read.text(path, wholetext=True).withColumn("file_name", F.input_file_name())
     return (files.select("file_name", F.posexplode(lines).alias("pos", "line"))
                  .select("file_name", (F.col("pos") + 1).cast("long").alias("line_no"), "line")
                  .select(*[F.col(f.name).cast(f.dataType) for f in RIDE_LINE.fields]))

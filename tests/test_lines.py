@@ -1,7 +1,9 @@
 """Raw ride-file lines: accepted events and quarantined lines with reasons."""
 
+import os
+
 from metrogrid.schemas import RIDE_LINE
-from metrogrid.sources.lines import parse_ride_lines, rejected_ride_lines
+from metrogrid.sources.lines import parse_ride_lines, read_ride_files, rejected_ride_lines
 
 from helpers import T0
 
@@ -51,3 +53,17 @@ def test_rejected_lines_have_reasons(spark):
 def test_every_line_lands_once(spark):
     df = lines_df(spark)
     assert parse_ride_lines(df).count() + rejected_ride_lines(df).count() == len(LINES)
+
+
+def test_read_ride_files_numbers_lines(spark, scratch_dir):
+    # Two made-up ride files: one ending in a newline, one not, one with CRLF.
+    with open(os.path.join(scratch_dir, "a.csv"), "w", newline="") as f:
+        f.write(LINES[0] + "\n" + LINES[1] + "\n\n" + LINES[3] + "\n")
+    with open(os.path.join(scratch_dir, "b.csv"), "w", newline="") as f:
+        f.write(LINES[0] + "\r\n" + LINES[4])
+    got = sorted((os.path.basename(r.file_name), r.line_no, r.line)
+                 for r in read_ride_files(spark, scratch_dir).collect())
+    assert got == [("a.csv", 1, LINES[0]), ("a.csv", 2, LINES[1]), ("a.csv", 3, ""),
+                   ("a.csv", 4, LINES[3]), ("b.csv", 1, LINES[0] + "\r"), ("b.csv", 2, LINES[4])]
+    parsed = parse_ride_lines(read_ride_files(spark, scratch_dir))
+    assert sorted(r.ride_id for r in parsed.collect()) == [1, 3, 4]
