@@ -21,16 +21,17 @@ def with_sketch(rows: DataFrame, text: Column, name: str, kept_share: float = KE
     """`rows` with the sorted sketch of `text` in column `name`; null counts as
     empty. A text of fewer than SHINGLE_WORDS words has one shingle of them all."""
     limit = int(-2**63 + kept_share * 2**64)
-    # The words are a column of their own: inside the function of a transform
-    # they would be split again for each shingle.
-    split = rows.withColumn("_words", F.filter(F.split(F.lower(F.coalesce(text, F.lit(""))), r"\s+"), lambda w: w != ""))
-    hashed = split.withColumn(name, F.transform(
-        F.sequence(F.lit(0), F.greatest(F.size("_words") - SHINGLE_WORDS, F.lit(0))),
-        lambda i: F.xxhash64(*[F.get("_words", i + k) for k in range(SHINGLE_WORDS)]))).drop("_words")
+    words = F.filter(F.split(F.lower(F.coalesce(text, F.lit(""))), r"\s+"), lambda w: w != "")
+    split = rows.withColumn("_words", F.transform(words, lambda w: F.xxhash64(w)))
+    # Shifted copies side by side give all runs of words in one pass.
+    n = F.greatest(F.size("_words") - (SHINGLE_WORDS - 1), F.lit(1))
+    runs = F.arrays_zip(*[F.slice("_words", F.lit(k + 1), n).alias(f"w{k}") for k in range(SHINGLE_WORDS)])
+    hashed = split.withColumn(name, F.transform(runs, lambda run: F.xxhash64(run))).drop("_words")
     low = hashed.withColumn(name, F.struct(
         F.array_min(name).alias("least"), F.filter(name, lambda h: h < limit).alias("low")))
     return low.withColumn(name, F.array_sort(F.array_distinct(
-        F.when(F.size(f"{name}.low") > 0, F.col(f"{name}.low")).otherwise(F.array(f"{name}.least")))))
+        F.when(F.size(f"{name}.low") > 0, F.col(f"{name}.low")).otherwise(
+            F.array(F.coalesce(f"{name}.least", F.lit(0)))))))
 
 
 def likeness(a: Column, b: Column) -> Column:
