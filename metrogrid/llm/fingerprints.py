@@ -3,7 +3,8 @@
 The hashes below the threshold are the same share of every document, whatever
 its length, so sketches can be merged by union, and the overlap of two sketches
 estimates both likeness and how far a small document is contained in a large
-one. The smallest hash is always kept, so that no text has an empty sketch.
+one. The smallest hash is always kept, so that no text with words has an empty
+sketch.
 """
 
 from __future__ import annotations
@@ -26,23 +27,20 @@ def with_sketch(rows: DataFrame, text: Column, name: str, kept_share: float = KE
     # Shifted copies side by side give all runs of words in one pass.
     n = F.greatest(F.size("_words") - (SHINGLE_WORDS - 1), F.lit(1))
     runs = F.arrays_zip(*[F.slice("_words", F.lit(k + 1), n).alias(f"w{k}") for k in range(SHINGLE_WORDS)])
-    hashed = split.withColumn(name, F.transform(runs, lambda run: F.xxhash64(run))).drop("_words")
-    low = hashed.withColumn(name, F.struct(
-        F.array_min(name).alias("least"), F.filter(name, lambda h: h < limit).alias("low")))
-    return low.withColumn(name, F.array_sort(F.array_distinct(
-        F.when(F.size(f"{name}.low") > 0, F.col(f"{name}.low")).otherwise(
-            F.array(F.coalesce(f"{name}.least", F.lit(0)))))))
+    hashes = F.sort_array(F.array_distinct(F.transform(runs, lambda run: F.xxhash64(run))))
+    return split.withColumn(name, F.filter(hashes, lambda h, i: (h < limit) | (i == 0))).drop("_words")
 
 
 def likeness(a: Column, b: Column) -> Column:
-    """Estimated Jaccard similarity of two documents from their sketches."""
+    """Estimated Jaccard similarity of two documents from their sketches; 1 for two
+    without words."""
     common = F.size(F.array_intersect(a, b))
-    return common / (F.size(a) + F.size(b) - common)
+    return F.when(F.size(a) + F.size(b) == 0, 1.0).otherwise(common / (F.size(a) + F.size(b) - common))
 
 
 def containment(a: Column, b: Column) -> Column:
-    """Estimated share of document `a` that is also in `b`."""
-    return F.size(F.array_intersect(a, b)) / F.size(a)
+    """Estimated share of document `a` that is also in `b`; 1 for one without words."""
+    return F.when(F.size(a) == 0, 1.0).otherwise(F.size(F.array_intersect(a, b)) / F.size(a))
 
 
 def printed(sketch: Column) -> Column:
