@@ -16,10 +16,10 @@ from metrogrid.schemas import RIDE_COLUMNS, RIDE_LINE
 # start_lat, end_lon, end_lat, passenger_cnt, travel_distance.
 N_FIELDS = 9
 TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
-_INT = r"^[+-]?[0-9]+$"
-_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?$"
-_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
-_COUNT = r"^[0-9]+$"
+_INT = r"^[+-]?[0-9]+\z"
+_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
+_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
+_COUNT = r"^[0-9]+\z"
 
 LINE_SOURCE_COLUMNS = ["file_name", "line_no"]
 
@@ -59,7 +59,7 @@ def _all_valid(cols: dict[str, Column]) -> Column:
           & f(1).rlike(_TIME) & cols["ts"].isNotNull()
           & F.upper(f(2)).isin("START", "END")
           & _optional(7, _COUNT)
-          & (cols["passenger_cnt"].isNull() | cols["passenger_cnt"].between(0, 32767)))
+          & ((f(7) == "") | F.coalesce(cols["passenger_cnt"].between(0, 32767), F.lit(False))))
     for i in (3, 4, 5, 6, 8):
         ok = ok & _optional(i, _DECIMAL)
     return F.coalesce(ok, F.lit(False))
@@ -72,7 +72,7 @@ def _classified(lines: DataFrame) -> DataFrame:
     fields = split.select("*", F.size("_parts").alias("_n"),
                           *[F.btrim(F.get("_parts", i), blank).alias(f"_f{i}") for i in range(N_FIELDS)])
     cols = _parsed_columns()
-    reason = (F.when(F.col("_body").rlike(r"^[ \t]*$"), "empty")
+    reason = (F.when(F.col("_body").rlike(r"^[ \t]*\z"), "empty")
                .when(F.col("_f0") == "ride_id", "header")
                .when(F.col("_n") != N_FIELDS, "field_count")
                .when(~_all_valid(cols), "bad_value"))

@@ -46,9 +46,14 @@ def _value_text() -> Column:
 
 
 def _is_json_object(text: Column) -> Column:
-    """The text is one JSON object (parses, and is an object at the top)."""
+    """The text is exactly one JSON object: the only element of an array, valid as
+    a field of another object, and without single-quoted names."""
+    strict = F.from_json(text, "ride_id string, _bad string",
+                         {"columnNameOfCorruptRecord": "_bad", "allowSingleQuotes": "false"})
     return (text.startswith("{") & text.endswith("}")
-            & F.json_object_keys(text).isNotNull())
+            & (F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1)
+            & F.json_object_keys(F.concat(F.lit('{"v":'), text, F.lit("}"))).isNotNull()
+            & strict["_bad"].isNull())
 
 
 def _decodable() -> Column:
@@ -63,7 +68,7 @@ def decode_ride_messages(messages: DataFrame) -> DataFrame:
     Undecodable messages are left to `corrupt_ride_messages`.
     """
     text = _value_text()
-    body = F.from_json(text, RIDE_JSON)
+    body = F.from_json(text, RIDE_JSON, {"allowNonNumericNumbers": "false"})
     ts_text = body["ts"]
     ts = F.when(ts_text.rlike(JSON_TS_PATTERN), F.try_to_timestamp(ts_text, F.lit(JSON_TS_FORMAT)))
     return (messages.where(_decodable())

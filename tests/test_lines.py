@@ -67,3 +67,17 @@ def test_read_ride_files_numbers_lines(spark, scratch_dir):
                    ("a.csv", 4, LINES[3]), ("b.csv", 1, LINES[0] + "\r"), ("b.csv", 2, LINES[4])]
     parsed = parse_ride_lines(read_ride_files(spark, scratch_dir))
     assert sorted(r.ride_id for r in parsed.collect()) == [1, 3, 4]
+
+
+def test_numbers_end_where_the_field_ends(spark):
+    # Deliberately broken lines, made up for the test.
+    from metrogrid.schemas import RIDE_LINE
+    from metrogrid.sources.lines import parse_ride_lines, rejected_ride_lines
+
+    good = "4,2026-03-02 08:00:00,END,-73.99,40.75,-73.97,40.76,{},1.5"
+    lines = [good.format(2) + "\r", good.format(99999999999), good.format(2) + "\r\r", "\r\r",
+             good.format("").replace("4,", "4\r,", 1)]
+    df = spark.createDataFrame([("f", i, line) for i, line in enumerate(lines)], RIDE_LINE)
+    assert [r.line_no for r in parse_ride_lines(df).collect()] == [0]
+    assert {r.line_no: r.reason for r in rejected_ride_lines(df).collect()} == {
+        1: "bad_value", 2: "bad_value", 3: "field_count", 4: "bad_value"}

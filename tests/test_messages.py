@@ -64,3 +64,21 @@ def test_late_messages(spark):
     kv = [(b"1", body(m)) for m in (0, 30, 25, 19, 40, 29, 29.5)]
     got = sorted((r.offset, r.lateness_ms) for r in late_ride_messages(as_topic(spark, kv)).collect())
     assert got == [(3, 11 * 60_000), (5, 11 * 60_000), (6, int(10.5 * 60_000))]
+
+
+def test_only_single_strict_objects_are_decoded(spark):
+    # Deliberately broken message values, made up for the test.
+    from datetime import datetime
+
+    from metrogrid.schemas import TOPIC_MESSAGE
+    from metrogrid.sources.messages import corrupt_ride_messages, decode_ride_messages
+
+    values = ['{"ride_id":1}', '{"ride_id":1}{"ride_id":2}', '{"ride_id":1} x}', "{'ride_id': 1}",
+              '{"ride_id":1},{"ride_id":2}', ' {"ride_id": 7, "start_lon": "NaN", "end_lon": "Infinity"}\n']
+    rows = [dict(key=None, value=bytearray(v.encode()), topic="t", partition=0, offset=i,
+                 timestamp=datetime(2026, 3, 2), timestamp_type=1) for i, v in enumerate(values)]
+    messages = spark.createDataFrame([tuple(r[c] for c in TOPIC_MESSAGE.fieldNames()) for r in rows], TOPIC_MESSAGE)
+    decoded = {r.offset: r for r in decode_ride_messages(messages).collect()}
+    assert sorted(decoded) == [0, 5]
+    assert decoded[5].ride_id == 7 and decoded[5].start_lon is None and decoded[5].end_lon is None
+    assert sorted(r.offset for r in corrupt_ride_messages(messages).collect()) == [1, 2, 3, 4]
