@@ -6,7 +6,8 @@ load that stopped half way) leaves the tables as after one load.
 
 Trips: a load pairs the STARTs carried from the previous loaded day with the
 day's events, writes the trips whose END falls on the day to
-``trips/end_day=<day>`` and the still-open STARTs to ``carry/day=<day>``.
+``trips/end_day=<day>`` and the still-open STARTs to ``carry/day=<day>``, then
+adds the day to ``loads``.
 Days must be loaded in ascending order.
 
 Window counts: a load writes the day's window counts to
@@ -20,7 +21,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,18 +30,11 @@ from metrogrid.operators.popularity import sliding_cell_counts
 from metrogrid.operators.trips import event_time_order
 from metrogrid.schemas import RIDE_COLUMNS, RIDE_EVENT, TRIP_COLUMNS
 from metrogrid.session import work_dir
-from metrogrid.sources.tables import read_ride_events, table_path
+from metrogrid.sources.tables import read_if_present, read_ride_events, table_path
 
 COUNT_COLUMNS = ["window_start", "window_end", "is_start", "cell_id", "cnt"]
 
 
-def _read_optional(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
-
-
 def _day_rows(events: DataFrame, day: dt.date) -> DataFrame:
     start = dt.datetime.combine(day, dt.time(), dt.timezone.utc)
     end = start + dt.timedelta(days=1)
@@ -55,15 +48,12 @@ def event_days(events: DataFrame) -> list[dt.date]:
 
 
 def _carried_before(spark: SparkSession, store: str, day: dt.date) -> DataFrame:
-    carry = _read_optional(spark, f"{store}/carry")
-    empty = spark.createDataFrame([], RIDE_EVENT)
-    if carry is None:
-        return empty
-    earlier = carry.where(F.col("day") < F.lit(day))
-    last = earlier.agg(F.max("day").alias("d")).collect()[0].d
+    """STARTs left open by the latest load before `day`, which may have left none."""
+    loads = read_if_present(spark, f"{store}/loads")
+    last = None if loads is None else loads.where(F.col("loaded") < F.lit(day)).agg(F.max("loaded")).first()[0]
     if last is None:
-        return empty
-    return earlier.where(F.col("day") == F.lit(last)).select(*RIDE_COLUMNS)
+        return spark.createDataFrame([], RIDE_EVENT)
+    return spark.read.schema(RIDE_EVENT).parquet(f"{store}/carry/day={last.isoformat()}")
 
 
 def load_trip_day(spark: SparkSession, events: DataFrame, day: dt.date, store: str) -> None:
@@ -73,6 +63,7 @@ def load_trip_day(spark: SparkSession, events: DataFrame, day: dt.date, store: s
     trips, still_open = pairing_step(rows, None, event_time_order(), "ts", RIDE_COLUMNS)
     trips.write.mode("overwrite").parquet(f"{store}/trips/end_day={day.isoformat()}")
     still_open.write.mode("overwrite").parquet(f"{store}/carry/day={day.isoformat()}")
+    spark.createDataFrame([(day,)], "loaded date").write.mode("append").parquet(f"{store}/loads")
 
 
 def read_trips(spark: SparkSession, store: str) -> DataFrame:
@@ -95,7 +86,7 @@ def load_window_day(spark: SparkSession, events: DataFrame, day: dt.date, store:
 
 
 def read_window_counts(spark: SparkSession, store: str) -> DataFrame:
-    counts = _read_optional(spark, f"{store}/counts")
+    counts = read_if_present(spark, f"{store}/counts")
     if counts is None:
         return spark.createDataFrame([], "window_start timestamp, window_end timestamp, "
                                          "is_start boolean, cell_id int, cnt bigint")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -48,6 +49,17 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType, what: str)
     return spark.read.schema(schema).parquet(path)
 
 
+def read_if_present(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame | None:
+    """The Parquet table at `path`, or None if there is no such path. A table that
+    is there but can't be read is an error."""
+    try:
+        return (spark.read if schema is None else spark.read.schema(schema)).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def read_ride_events(spark: SparkSession, path: str) -> DataFrame:
     return read_table(spark, path, RIDE_EVENT, "ride events")
 

@@ -1,10 +1,11 @@
-"""Streaming jobs over folders of event files, restartable from a checkpoint.
-
-Each `run_*` function starts a stream from a folder of Parquet event files,
-writes to an output folder with its checkpoint in a store folder, and, with the
-default `availableNow` trigger, returns once everything present has been read.
-The `(spark, folder)` functions run one over the folder's tables below the
-shared checkpoint folder and return what was written.
+"""Streaming jobs over event tables, restartable from a checkpoint.
+
+Each `run_*` function starts a stream that keeps its checkpoint and tables in a
+store folder. With `available_now`, the default, it returns once everything
+present has been read; without, it runs until stopped. Results are the same in
+whatever order and however late events arrive. The `(spark, folder)` functions
+run one over the folder's tables below the shared checkpoint folder and return
+what it found.
 """
 
 from __future__ import annotations
@@ -15,32 +16,31 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from metrogrid.functions.events import event_ord, ride_rank, ts_us
 from metrogrid.functions.geo import CITY_GRID, GridSpec
-from metrogrid.operators import alerts as alert_ops
+from metrogrid.operators import alerts
 from metrogrid.operators.cleansing import ride_cleansing
-from metrogrid.operators.incremental import pairing_step
 from metrogrid.operators.popularity import (WINDOW_LENGTH, WINDOW_SLIDE, check_threshold,
                                             popular_cells, ride_event_cells)
-from metrogrid.operators.routes import with_route_cells
-from metrogrid.operators.sequence import with_neighbors
-from metrogrid.operators.trips import event_time_order, with_speed
+from metrogrid.operators.trips import pair_trips_in_arrival_order, trip_speeds, with_speed
 from metrogrid.schemas import (ACCIDENT_EVENT, ALERT_COLUMNS, MESSAGE_COLUMNS, RIDE_COLUMNS,
                                RIDE_EVENT, SPEED_COLUMNS, TOPIC_MESSAGE)
 from metrogrid.session import work_dir
 from metrogrid.sources.messages import corrupt_ride_messages, decode_ride_messages
-from metrogrid.streaming import settle
-from metrogrid.streaming.sources import stream_files
+from metrogrid.sources.tables import table_path
+from metrogrid.streaming import keyed
+from metrogrid.streaming.sources import stream_table
 
-HOUR_US = 3600 * 1_000_000
-# Allowed lateness before an event's results are final: rides arrive up to
-# hours late; topic messages are ordered by append time, which lags little.
-RIDE_LATENESS_US = 6 * HOUR_US
-MESSAGE_LATENESS_US = 1 * HOUR_US
+SPEED = T.StructType([
+    RIDE_EVENT["ride_id"], T.StructField("start_ts", T.TimestampType()), T.StructField("end_ts", T.TimestampType()),
+    RIDE_EVENT["travel_distance"], T.StructField("avg_speed", T.DoubleType())])
+ALERT = T.StructType([
+    T.StructField("cell_id", T.IntegerType()), T.StructField("cause", T.StringType()),
+    T.StructField("alert_ts", T.TimestampType()), RIDE_EVENT["ride_id"], T.StructField("start_ts", T.TimestampType()),
+    *[RIDE_EVENT[c] for c in ("start_lon", "start_lat", "end_lon", "end_lat")]])
 
 
-def _table_stream(spark: SparkSession, folder: str, name: str, schema, max_files=None) -> DataFrame:
-    return stream_files(spark, folder, schema, f"{name}.parquet", max_files)
+def _table_stream(spark: SparkSession, folder: str, name: str, schema: T.StructType) -> DataFrame:
+    return stream_table(spark, table_path(folder, name), schema)
 
 
 # Cleansing: stateless, written by the file sink exactly once.
@@ -75,27 +75,32 @@ def ride_cleansing_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 # Topic ingestion: every (topic, partition, offset) once.
 
-def run_ingest_ride_topic(spark: SparkSession, messages: DataFrame, out: str, store: str,
-                          redelivery_window: str = "7 days", available_now: bool = True):
-    """Append messages to a raw table; a message delivered again within
-    `redelivery_window` (of its append time) is written once."""
-    unique = (messages.withWatermark("timestamp", redelivery_window)
-                      .dropDuplicatesWithinWatermark(["topic", "partition", "offset"]))
-    writer = (unique.select(*MESSAGE_COLUMNS).writeStream.format("parquet")
-              .option("path", out).option("checkpointLocation", f"{store}/checkpoint"))
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    query = writer.start()
-    if available_now:
-        query.awaitTermination()
-    return query
+def _ingest(rows: DataFrame, tables: keyed.BatchStore) -> None:
+    place = ["topic", "partition", "offset"]
+    tables.write(rows.select(*MESSAGE_COLUMNS), "incoming")
+    new = tables.read("incoming", TOPIC_MESSAGE, own=True).drop("batch").dropDuplicates(place)
+    low, high = new.agg(F.min("offset"), F.max("offset")).first()
+    # Only the offsets concerned are read from the table.
+    known = tables.read("messages", TOPIC_MESSAGE).where(
+        F.col("offset").isNull() | F.col("offset").between(low, high)).select(*[F.col(c).alias(f"_{c}") for c in place])
+    same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in place]
+    tables.write(new.join(known, same[0] & same[1] & same[2], "left_anti"), "messages")
+
+
+def run_ingest_ride_topic(messages: DataFrame, store: str, available_now: bool = True):
+    """Append messages to a raw table, each once, however often and late it is delivered."""
+    return keyed.run_batches(messages, store, _ingest, available_now)
+
+
+def ingested_messages(spark: SparkSession, store: str) -> DataFrame:
+    return keyed.BatchStore(spark, store).read("messages", TOPIC_MESSAGE).select(*MESSAGE_COLUMNS)
 
 
 def ingest_ride_topic(spark: SparkSession, folder: str) -> DataFrame:
+    """The messages of a topic read as a stream, each (topic, partition, offset) once."""
     store = work_dir(spark, "topic-ingest")
-    run_ingest_ride_topic(spark, _table_stream(spark, folder, "ride_messages", TOPIC_MESSAGE),
-                          f"{store}/out", store)
-    return spark.read.parquet(f"{store}/out").select(*MESSAGE_COLUMNS)
+    run_ingest_ride_topic(_table_stream(spark, folder, "ride_messages", TOPIC_MESSAGE), store)
+    return ingested_messages(spark, store)
 
 
 # Popular places: a running aggregate, upserted by key.
@@ -138,140 +143,70 @@ def popular_places_stream(spark: SparkSession, folder: str, threshold: int = 3)
     return popular_cells(current_window_counts(spark, store), threshold)
 
 
-# Trips in event-time order, settled by horizon.
+# Trips in event-time order.
 
-PENDING_RIDES = {"pending": RIDE_EVENT}
+def _trips(rows: DataFrame, tables: keyed.BatchStore) -> None:
+    touched, events = keyed.keep_events(rows.where("ts is not null"), tables, RIDE_EVENT, "ride_id")
+    keyed.write_version(trip_speeds(events), touched, tables)
 
 
-def _event_time_trip_step(new, carried, prev_h, horizon, stage):
-    rows = carried["pending"].unionByName(new.where(F.col("ts").isNotNull()).select(*RIDE_COLUMNS))
-    trips, pending = pairing_step(rows, horizon, event_time_order(), "ts", RIDE_COLUMNS)
-    return with_speed(trips), {"pending": pending}
+def run_trip_stream(rides: DataFrame, store: str, available_now: bool = True):
+    """Keep the trips of all rides up to date, paired in event-time order."""
+    return keyed.run_batches(rides, store, _trips, available_now)
 
 
-def trip_speeds_stream(spark: SparkSession, folder: str, lateness_us: int = RIDE_LATENESS_US,
-                       max_files_per_trigger: int | None = None) -> DataFrame:
+def current_trips(spark: SparkSession, store: str) -> DataFrame:
+    """Trips and speeds as of the last batch of a trip or speed stream."""
+    return keyed.latest_results(spark, store, SPEED, "ride_id").select(*SPEED_COLUMNS)
+
+
+def trip_speeds_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Trips and speeds of ride events read as a stream, in event-time order."""
     store = work_dir(spark, "trip-stream")
-    source = _table_stream(spark, folder, "ride_events", RIDE_EVENT, max_files_per_trigger)
-    return run_trip_stream(spark, source, store, f"{store}/out", lateness_us)
-
+    run_trip_stream(_table_stream(spark, folder, "ride_events", RIDE_EVENT), store)
+    return current_trips(spark, store)
 
-def run_trip_stream(spark: SparkSession, rides: DataFrame, store: str, out: str,
-                    lateness_us: int = RIDE_LATENESS_US, end_of_input: bool = True) -> DataFrame:
-    settle.run_settled_stream(spark, rides, _event_time_trip_step, "ts", PENDING_RIDES,
-                              store, out, lateness_us)
-    if end_of_input:
-        settle.flush(spark, _event_time_trip_step, PENDING_RIDES, store, out)
-    return settle.read_output(spark, out, SPEED_COLUMNS)
 
+# Trips from the topic, in arrival order.
 
-# Trips from the topic, in arrival order, settled by append time.
+ARRIVAL = T.StructType([RIDE_EVENT[c] for c in ("ride_id", "ts", "is_start", "travel_distance")]
+                       + [TOPIC_MESSAGE[c] for c in ("timestamp", "partition", "offset")])
 
-ARRIVAL_COLUMNS = ["ride_id", "ts", "is_start", "travel_distance", "timestamp", "partition", "offset"]
-ARRIVAL_STATE = {"pending": T.StructType([RIDE_EVENT["ride_id"], RIDE_EVENT["ts"], RIDE_EVENT["is_start"],
-                                          RIDE_EVENT["travel_distance"], TOPIC_MESSAGE["timestamp"],
-                                          TOPIC_MESSAGE["partition"], TOPIC_MESSAGE["offset"]])}
 
+def _arrival_trips(rows: DataFrame, tables: keyed.BatchStore) -> None:
+    tables.write(corrupt_ride_messages(rows), "corrupt")
+    decoded = decode_ride_messages(rows).where("ride_id is not null")
+    touched, events = keyed.keep_events(decoded, tables, ARRIVAL, "ride_id")
+    keyed.write_version(with_speed(pair_trips_in_arrival_order(events)), touched, tables)
 
-def _arrival_trip_step(new, carried, prev_h, horizon, stage):
-    decoded = (decode_ride_messages(new)
-               .where(F.col("ride_id").isNotNull() & F.col("ts").isNotNull() & F.col("is_start").isNotNull())
-               .select(*ARRIVAL_COLUMNS))
-    rows = carried["pending"].unionByName(decoded)
-    order = [F.col("timestamp"), F.col("partition"), F.col("offset")]
-    trips, pending = pairing_step(rows, horizon, order, "timestamp", ARRIVAL_COLUMNS,
-                                  event_time=False)
-    return with_speed(trips), {"pending": pending}
 
+def run_average_speed_stream(messages: DataFrame, store: str, available_now: bool = True):
+    """Keep the trips of a topic's rides up to date, paired in arrival order.
+    Messages that can't be decoded are kept in the store's table `corrupt`."""
+    return keyed.run_batches(messages, store, _arrival_trips, available_now)
 
-def _corrupt_note(new: DataFrame) -> str:
-    return f"corrupt={corrupt_ride_messages(new).count()}"
 
+def average_ride_speed_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Trips and speeds from the topic read as a stream, in arrival order."""
+    store = work_dir(spark, "speed-stream")
+    run_average_speed_stream(_table_stream(spark, folder, "ride_messages", TOPIC_MESSAGE), store)
+    return current_trips(spark, store)
 
-def run_average_speed_stream(spark: SparkSession, messages: DataFrame, store: str, out: str,
-                             lateness_us: int = MESSAGE_LATENESS_US,
-                             end_of_input: bool = True) -> DataFrame:
-    settle.run_settled_stream(spark, messages, _arrival_trip_step, "timestamp", ARRIVAL_STATE,
-                              store, out, lateness_us, note=_corrupt_note)
-    if end_of_input:
-        settle.flush(spark, _arrival_trip_step, ARRIVAL_STATE, store, out)
-    return settle.read_output(spark, out, SPEED_COLUMNS)
 
+# Accident alerts over two streams. An alert depends on the events of its cell only.
 
-def average_ride_speed_stream(spark: SparkSession, folder: str,
-                              lateness_us: int = MESSAGE_LATENESS_US) -> DataFrame:
-    """Trips and speeds from the topic read as a stream, in arrival order."""
-    store = work_dir(spark, "speed-stream")
-    source = _table_stream(spark, folder, "ride_messages", TOPIC_MESSAGE)
-    return run_average_speed_stream(spark, source, store, f"{store}/out", lateness_us)
-
-
-# Accident alerts over two streams, settled by horizon.
-
-ROUTED = T.StructType([T.StructField("cell_id", T.IntegerType())]
-                      + [RIDE_EVENT[c] for c in alert_ops.RIDE_PAYLOAD]
-                      + [RIDE_EVENT["is_start"], T.StructField("ord", T.LongType())])
-PLACED = T.StructType(list(ACCIDENT_EVENT.fields) + [T.StructField("cell_id", T.IntegerType()),
-                                                     T.StructField("ord", T.LongType())])
-ALERT_STATE = {"rides": ROUTED, "accidents": PLACED}
-
-
-def _alert_step(new, carried, prev_h, horizon, stage, grid: GridSpec = CITY_GRID,
-                max_open_us: int | None = None):
-    rides_new = alert_ops.usable_ride_events(new.where(F.col("kind") == "ride").select(*RIDE_COLUMNS), grid)
-    routed_new = with_route_cells(rides_new.select(*alert_ops.RIDE_PAYLOAD, "is_start"), grid)
-    routed_new = routed_new.withColumn("ord", event_ord("ts", ride_rank()))
-    acc_new = alert_ops.usable_accidents(
-        new.where(F.col("kind") == "accident").select(*ACCIDENT_EVENT.fieldNames()), grid)
-    acc = stage(carried["accidents"].unionByName(acc_new.select(*PLACED.fieldNames())), "accidents")
-    routed = carried["rides"].unionByName(routed_new.select(*ROUTED.fieldNames()))
-    order = [F.col("ord"), F.col("start_lon"), F.col("start_lat"), F.col("end_lon"), F.col("end_lat")]
-
-    def next_in_cell(rows):
-        # Next event of the same ride in the same cell: it ends a ride's piece
-        # for alerts, and tells which rides are still open.
-        return (with_neighbors(rows, ["cell_id", "ride_id"], order, ts_us("ts"),
-                               {"ord": F.col("ord")}, prev=False, next=True,
-                               edge_ord=F.col("ord"), payload_of=lambda o: {"ord": o})
-                .withColumn("hi", F.col("next.ord")).drop("next"))
-
-    # Alerts can only arise in cells that have seen an accident OPEN, and a
-    # ride's neighbours in a cell depend only on that cell's rows.
-    in_acc_cells = next_in_cell(
-        routed.join(F.broadcast(alert_ops.cells_with_accidents(acc)), "cell_id", "left_semi"))
-    ride_next = next_in_cell(routed)
-    pieces = (in_acc_cells.where(F.col("is_start"))
-              .select("cell_id", *alert_ops.RIDE_PAYLOAD, F.col("ord").alias("lo"), "hi"))
-    found = (alert_ops.start_alerts(in_acc_cells.drop("hi"), acc, "ride_start", max_open_us)
-             .unionByName(alert_ops.open_alerts_from_pieces(pieces, acc, "accident_open",
-                                                            max_open_us)))
-    when_us = ts_us("alert_ts")
-    settled_alert = when_us > F.lit(prev_h)
-    if horizon is not None:
-        settled_alert = settled_alert & (when_us <= F.lit(horizon))
-    alerts_out = found.where(settled_alert).select(*ALERT_COLUMNS)
-
-    def unsettled(c):
-        return F.lit(False) if horizon is None else ts_us(c) > F.lit(horizon)
-
-    def still_open(next_ord):
-        # Open entities are carried unless closed by the horizon, or, with a
-        # cap, opened so long ago that they can match nothing later.
-        is_open = next_ord.isNull()
-        if horizon is not None:
-            is_open = is_open | (next_ord > F.lit(horizon * 4 + 3))
-            if max_open_us is not None:
-                is_open = is_open & (F.col("ord") + F.lit(max_open_us * 4) > F.lit(horizon * 4 + 3))
-        return is_open
-
-    ride_state = ride_next.where(unsettled("ts") | (F.col("is_start") & still_open(F.col("hi"))))
-    acc_next = alert_ops.with_accident_neighbors(acc, ["cell_id", "accident_id"],
-                                                 alert_ops.DEFAULT_CHUNK_US)
-    acc_state = acc_next.where(unsettled("ts")
-                               | (~F.col("is_cleared") & still_open(F.col("next.ord"))))
-    return alerts_out, {"rides": ride_state.select(*ROUTED.fieldNames()),
-                        "accidents": acc_state.select(*PLACED.fieldNames())}
+def _alerts(rows: DataFrame, tables: keyed.BatchStore, grid: GridSpec) -> None:
+    tables.write(rows.where("kind = 'ride'").select(*RIDE_COLUMNS), "rides")
+    tables.write(rows.where("kind = 'accident'").select(*ACCIDENT_EVENT.fieldNames()), "accidents")
+    accidents = alerts.accident_event_cells(tables.read("accidents", ACCIDENT_EVENT), grid).where("cell_id is not null")
+    crossed = alerts.ride_route_rows(tables.read("rides", RIDE_EVENT, own=True),
+                                     alerts.cells_with_accidents(accidents), grid)
+    reported = alerts.accident_event_cells(tables.read("accidents", ACCIDENT_EVENT, own=True), grid)
+    touched = crossed.select("cell_id").union(reported.where("cell_id is not null").select("cell_id")).distinct()
+    # At most one row for each cell of the grid.
+    concerned = accidents.join(F.broadcast(touched), "cell_id", "left_semi").select(*ACCIDENT_EVENT.fieldNames())
+    found = alerts.accident_delays(tables.read("rides", RIDE_EVENT).select(*RIDE_COLUMNS), concerned, grid)
+    keyed.write_version(found, touched, tables)
 
 
 def tagged_events(rides: DataFrame, accidents: DataFrame) -> DataFrame:
@@ -281,25 +216,20 @@ def tagged_events(rides: DataFrame, accidents: DataFrame) -> DataFrame:
                  .where(F.col("ts").isNotNull()))
 
 
-def run_accident_alert_stream(spark: SparkSession, rides: DataFrame, accidents: DataFrame,
-                              store: str, out: str, lateness_us: int = RIDE_LATENESS_US,
-                              end_of_input: bool = True, grid: GridSpec = CITY_GRID,
-                              max_open_us: int | None = None) -> DataFrame:
-    """Alerts from a ride stream and an accident stream. With `max_open_us`,
-    rides and accidents count as open at most that long (as in the batch job),
-    which also bounds the carried state."""
-    step = partial(_alert_step, grid=grid, max_open_us=max_open_us)
-    settle.run_settled_stream(spark, tagged_events(rides, accidents), step, "ts",
-                              ALERT_STATE, store, out, lateness_us)
-    if end_of_input:
-        settle.flush(spark, step, ALERT_STATE, store, out)
-    return settle.read_output(spark, out, ALERT_COLUMNS)
+def run_accident_alert_stream(rides: DataFrame, accidents: DataFrame, store: str,
+                              grid: GridSpec = CITY_GRID, available_now: bool = True):
+    """Keep the alerts of all cells up to date, from a ride stream and an accident stream."""
+    return keyed.run_batches(tagged_events(rides, accidents), store, partial(_alerts, grid=grid), available_now)
+
+
+def current_alerts(spark: SparkSession, store: str) -> DataFrame:
+    """Alerts as of the last batch of an alert stream."""
+    return keyed.latest_results(spark, store, ALERT, "cell_id").select(*ALERT_COLUMNS)
 
 
-def accident_delays_stream(spark: SparkSession, folder: str,
-                           lateness_us: int = RIDE_LATENESS_US) -> DataFrame:
+def accident_delays_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Accident alerts from ride and accident events read as two streams."""
     store = work_dir(spark, "alert-stream")
-    rides = _table_stream(spark, folder, "ride_events", RIDE_EVENT)
-    accidents = _table_stream(spark, folder, "accident_events", ACCIDENT_EVENT)
-    return run_accident_alert_stream(spark, rides, accidents, store, f"{store}/out", lateness_us)
+    run_accident_alert_stream(_table_stream(spark, folder, "ride_events", RIDE_EVENT),
+                              _table_stream(spark, folder, "accident_events", ACCIDENT_EVENT), store)
+    return current_alerts(spark, store)

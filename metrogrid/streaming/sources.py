@@ -20,3 +20,14 @@ def stream_files(spark: SparkSession, folder: str, schema: T.StructType,
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(folder)
+
+
+def stream_table(spark: SparkSession, path: str, schema: T.StructType,
+                 max_files_per_trigger: int | None = None) -> DataFrame:
+    """A stream of the Parquet table at `path`, a file or a folder of part files."""
+    use_utc(spark)
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    # A plain path would have to be a folder; a pattern may also match a file.
+    return reader.parquet(f"{path[:-1]}[{path[-1]}]")

@@ -6,7 +6,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from metrogrid.compare import diff_rows
+from compare import diff_rows
 from metrogrid.functions.geo import ride_in_box
 from metrogrid.plans import jobs
 from metrogrid.schemas import RIDE_COLUMNS

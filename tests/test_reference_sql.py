@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from metrogrid.compare import diff_rows, duckdb_rows
+from compare import diff_rows, duckdb_rows
 from metrogrid.plans import jobs
 from metrogrid.streaming import jobs as streams
 from metrogrid.sql import reference_sql, reference_sql_names

@@ -1,117 +1,120 @@
-"""Streams equal their batch forms across many micro-batches, late rows and a restart."""
+"""Streams equal their batch forms, whatever the order in which files arrive, and across restarts."""
 
+import datetime as dt
 import os
 
 import pytest
 from pyspark.sql import functions as F
 
-from metrogrid.compare import diff_rows
+from compare import diff_rows
+from helpers import ride, rides_df
 from metrogrid.operators.alerts import accident_delays
 from metrogrid.operators.popularity import popular_cells, popular_places, sliding_cell_counts
-from metrogrid.operators.trips import (pair_trips, pair_trips_in_arrival_order, trip_speeds,
-                                       with_speed)
+from metrogrid.operators.trips import pair_trips, pair_trips_in_arrival_order, trip_speeds, with_speed
 from metrogrid.plans import incremental, jobs
+from metrogrid.schemas import ACCIDENT_EVENT, RIDE_EVENT, TOPIC_MESSAGE
 from metrogrid.sources.messages import decode_ride_messages
-from metrogrid.sources.tables import (read_accident_events, read_ride_events, read_ride_messages,
-                                      table_path)
+from metrogrid.sources.tables import read_accident_events, read_ride_events, read_ride_messages, table_path
 from metrogrid.streaming import jobs as streams
-from metrogrid.streaming.sources import stream_files
-from metrogrid.schemas import ACCIDENT_EVENT, RIDE_EVENT, TOPIC_MESSAGE
+from metrogrid.streaming.sources import stream_table
+
+PARTS = 4
 
-HOUR_US = 3600 * 1_000_000
-SLICE_HOURS = 8
-
-
-def write_slices(df, time_col, folder, name):
-    """Write `df` as one file per 8-hour slice of `time_col`; every 20th row
-    goes into the next slice's file instead, so it arrives late."""
-    t = F.unix_micros(F.col(time_col))
-    base = df.agg(F.min(t)).collect()[0][0]
-    slot = F.floor((t - F.lit(base)) / F.lit(SLICE_HOURS * HOUR_US))
-    late = F.abs(F.hash(*df.columns)) % 20 == 0
-    df = df.withColumn("_slice", F.coalesce(slot + F.when(late, 1).otherwise(0), F.lit(0)))
-    slices = sorted(r[0] for r in df.select("_slice").distinct().collect())
-    for s in slices:
-        part = df.where(F.col("_slice") == s).drop("_slice").coalesce(1)
-        part.write.mode("overwrite").parquet(os.path.join(folder, f"slice-{s:03d}"))
-    return slices
-
-
-def staged_folder(scratch, name, slices, upto):
-    """A folder holding the first `upto` slice files, named so a glob finds them."""
-    target = os.path.join(scratch, "live", name)
-    os.makedirs(target, exist_ok=True)
-    for s in slices[:upto]:
-        src = os.path.join(scratch, "slices", name, f"slice-{s:03d}")
-        for f in os.listdir(src):
-            if f.endswith(".parquet"):
-                dst = os.path.join(target, f"{name}-{s:03d}.parquet")
-                if not os.path.exists(dst):
-                    os.link(os.path.join(src, f), dst)
-    return target
+
+def deliver(df, time_col, path, parts):
+    """Add slices of time of `df` to the table at `path`, in the order `parts`. A few
+    rows of each slice are delivered with another one."""
+    t = F.unix_micros(time_col)
+    low, high = df.agg(F.min(t), F.max(t)).first()
+    part = F.least(F.floor((t - low) / ((high - low) / PARTS)), F.lit(PARTS - 1))
+    part = F.pmod(F.coalesce(part, F.lit(0)) + (F.abs(F.hash(*df.columns)) % 20 == 0).cast("int"), F.lit(PARTS))
+    for i in parts:
+        df.where(part == i).coalesce(1).write.mode("append").parquet(path)
 
 
 @pytest.fixture(scope="module")
-def small(spark, data_root):
+def small(data_root):
     return os.path.join(data_root, "sf0.001")
 
 
-def test_trip_stream_with_late_rows_and_restart(spark, small, scratch_dir):
+def test_trip_stream_in_any_order(spark, small, scratch_dir):
     events = read_ride_events(spark, table_path(small, "ride_events"))
-    slices = write_slices(events, "ts", os.path.join(scratch_dir, "slices", "rides"), "rides")
-    store, out = os.path.join(scratch_dir, "store"), os.path.join(scratch_dir, "out")
-    half = len(slices) // 2
-    for upto, final in ((half, False), (len(slices), True)):
-        folder = staged_folder(scratch_dir, "rides", slices, upto)
-        src = stream_files(spark, folder, RIDE_EVENT, "rides-*.parquet", max_files_per_trigger=1)
-        got = streams.run_trip_stream(spark, src, store, out, lateness_us=20 * HOUR_US,
-                                      end_of_input=final)
-    assert diff_rows(got.toPandas(), trip_speeds(events).toPandas()) == ""
-
-
-def test_average_speed_stream_with_restart(spark, small, scratch_dir):
+    table, store = f"{scratch_dir}/rides.parquet", f"{scratch_dir}/store"
+    for parts in ((3, 0), (2, 1)):
+        deliver(events, "ts", table, parts)
+        streams.run_trip_stream(stream_table(spark, table, RIDE_EVENT, 1), store)
+    assert diff_rows(streams.current_trips(spark, store).toPandas(), trip_speeds(events).toPandas()) == ""
+
+
+def test_average_speed_stream_in_any_order(spark, small, scratch_dir):
     messages = read_ride_messages(spark, table_path(small, "ride_messages"))
-    slices = write_slices(messages, "timestamp", os.path.join(scratch_dir, "slices", "msgs"), "msgs")
-    store, out = os.path.join(scratch_dir, "store"), os.path.join(scratch_dir, "out")
-    for upto, final in ((len(slices) // 2, False), (len(slices), True)):
-        folder = staged_folder(scratch_dir, "msgs", slices, upto)
-        src = stream_files(spark, folder, TOPIC_MESSAGE, "msgs-*.parquet", max_files_per_trigger=1)
-        got = streams.run_average_speed_stream(spark, src, store, out, lateness_us=20 * HOUR_US,
-                                               end_of_input=final)
+    table, store = f"{scratch_dir}/messages.parquet", f"{scratch_dir}/store"
+    for parts in ((1, 3), (0, 2)):
+        deliver(messages, "timestamp", table, parts)
+        streams.run_average_speed_stream(stream_table(spark, table, TOPIC_MESSAGE, 1), store)
     want = with_speed(pair_trips_in_arrival_order(decode_ride_messages(messages)))
-    assert diff_rows(got.toPandas(), want.toPandas()) == ""
+    assert diff_rows(streams.current_trips(spark, store).toPandas(), want.toPandas()) == ""
 
 
-def test_alert_stream_with_uneven_streams(spark, small, scratch_dir):
+def test_alert_stream_with_accidents_after_all_rides(spark, small, scratch_dir):
     events = read_ride_events(spark, table_path(small, "ride_events"))
     accidents = read_accident_events(spark, table_path(small, "accident_events"))
-    ride_slices = write_slices(events, "ts", os.path.join(scratch_dir, "slices", "rides"), "rides")
-    acc_slices = write_slices(accidents, "ts", os.path.join(scratch_dir, "slices", "accs"), "accs")
-    store, out = os.path.join(scratch_dir, "store"), os.path.join(scratch_dir, "out")
-    # Accidents arrive all at once in the second run; rides in two parts.
-    for r_upto, a_upto, final in ((len(ride_slices) // 2, 0, False),
-                                  (len(ride_slices), len(acc_slices), True)):
-        rides = stream_files(spark, staged_folder(scratch_dir, "rides", ride_slices, r_upto),
-                             RIDE_EVENT, "rides-*.parquet", max_files_per_trigger=2)
-        accs = stream_files(spark, staged_folder(scratch_dir, "accs", acc_slices, a_upto),
-                            ACCIDENT_EVENT, "accs-*.parquet")
-        got = streams.run_accident_alert_stream(spark, rides, accs, store, out,
-                                                lateness_us=60 * HOUR_US, end_of_input=final)
+    rides, reports, store = f"{scratch_dir}/rides.parquet", f"{scratch_dir}/accidents.parquet", f"{scratch_dir}/store"
+    accidents.limit(0).write.parquet(reports)
+    for ride_parts, accident_parts in (((2, 1, 0), ()), ((), (1, 0, 2)), ((3,), (3,))):
+        deliver(events, "ts", rides, ride_parts)
+        deliver(accidents, "ts", reports, accident_parts)
+        streams.run_accident_alert_stream(stream_table(spark, rides, RIDE_EVENT),
+                                          stream_table(spark, reports, ACCIDENT_EVENT), store)
+    got = streams.current_alerts(spark, store)
     assert diff_rows(got.toPandas(), accident_delays(events, accidents).toPandas()) == ""
 
 
-def test_popular_places_stream_counts_late_rows(spark, small, scratch_dir):
+def test_ingest_keeps_late_messages_and_drops_late_copies(spark, small, scratch_dir):
+    messages = read_ride_messages(spark, table_path(small, "ride_messages")).dropDuplicates(["topic", "partition", "offset"])
+    table, store = f"{scratch_dir}/messages.parquet", f"{scratch_dir}/store"
+    weeks_later = messages.limit(50).withColumn("timestamp", F.col("timestamp") + F.expr("interval 30 days"))
+    deliver(messages, "timestamp", table, (3, 1))
+    streams.run_ingest_ride_topic(stream_table(spark, table, TOPIC_MESSAGE, 1), store)
+    deliver(messages, "timestamp", table, (0, 2, 3))
+    weeks_later.write.mode("append").parquet(table)
+    streams.run_ingest_ride_topic(stream_table(spark, table, TOPIC_MESSAGE, 1), store)
+    got = streams.ingested_messages(spark, store).select("topic", "partition", "offset", "value")
+    assert diff_rows(got.toPandas(), messages.select("topic", "partition", "offset", "value").toPandas()) == ""
+
+
+def test_popular_places_stream_in_any_order(spark, small, scratch_dir):
     events = read_ride_events(spark, table_path(small, "ride_events"))
-    slices = write_slices(events, "ts", os.path.join(scratch_dir, "slices", "rides"), "rides")
-    store = os.path.join(scratch_dir, "store")
-    for upto in (len(slices) // 2, len(slices)):
-        folder = staged_folder(scratch_dir, "rides", slices, upto)
-        src = stream_files(spark, folder, RIDE_EVENT, "rides-*.parquet", max_files_per_trigger=1)
-        streams.run_popular_places_stream(spark, src, store)
+    table, store = f"{scratch_dir}/rides.parquet", f"{scratch_dir}/store"
+    for parts in ((3, 0), (2, 1)):
+        deliver(events, "ts", table, parts)
+        streams.run_popular_places_stream(spark, stream_table(spark, table, RIDE_EVENT, 1), store)
     got = popular_cells(streams.current_window_counts(spark, store), 1)
     assert diff_rows(got.toPandas(), popular_places(events, 1).toPandas()) == ""
 
 
+def test_stream_runs_until_stopped(spark, scratch_dir):
+    table, store = f"{scratch_dir}/rides.parquet", f"{scratch_dir}/store"
+    rides_df(spark, [ride(1, 0, True)]).write.parquet(table)
+    query = streams.run_trip_stream(stream_table(spark, table, RIDE_EVENT), store, available_now=False)
+    try:
+        query.processAllAvailable()
+        assert streams.current_trips(spark, store).count() == 0
+        rides_df(spark, [ride(1, 9, False)]).write.mode("append").parquet(table)
+        query.processAllAvailable()
+        assert query.isActive and streams.current_trips(spark, store).count() == 1
+    finally:
+        query.stop()
+
+
+def test_start_is_not_carried_past_a_day_that_used_it(spark, scratch_dir):
+    day = 24 * 60
+    events = rides_df(spark, [ride(1, 0, True), ride(1, day, False), ride(1, 2 * day, False)])
+    for n in range(3):
+        incremental.load_trip_day(spark, events, dt.date(2026, 3, 2 + n), scratch_dir)
+    assert incremental.read_trips(spark, scratch_dir).count() == 1
+
+
 def test_incremental_loads_are_rerunnable(spark, small, scratch_dir):
     events = read_ride_events(spark, table_path(small, "ride_events"))
     days = incremental.event_days(events)
@@ -127,27 +130,6 @@ def test_incremental_loads_are_rerunnable(spark, small, scratch_dir):
     assert diff_rows(got_counts.toPandas(), sliding_cell_counts(events).toPandas()) == ""
 
 
-
-def test_alert_stream_with_cap_equals_batch_with_cap(spark, small, scratch_dir):
-    events = read_ride_events(spark, table_path(small, "ride_events"))
-    accidents = read_accident_events(spark, table_path(small, "accident_events"))
-    ride_slices = write_slices(events, "ts", os.path.join(scratch_dir, "slices", "rides"), "rides")
-    acc_slices = write_slices(accidents, "ts", os.path.join(scratch_dir, "slices", "accs"), "accs")
-    store, out = os.path.join(scratch_dir, "store"), os.path.join(scratch_dir, "out")
-    cap = 2 * HOUR_US
-    for upto, final in ((len(ride_slices) // 2, False), (len(ride_slices), True)):
-        rides = stream_files(spark, staged_folder(scratch_dir, "rides", ride_slices, upto),
-                             RIDE_EVENT, "rides-*.parquet", max_files_per_trigger=1)
-        accs = stream_files(spark, staged_folder(scratch_dir, "accs", acc_slices,
-                                                 len(acc_slices) * upto // len(ride_slices)),
-                            ACCIDENT_EVENT, "accs-*.parquet", max_files_per_trigger=1)
-        got = streams.run_accident_alert_stream(spark, rides, accs, store, out,
-                                                lateness_us=20 * HOUR_US, end_of_input=final,
-                                                max_open_us=cap)
-    want = accident_delays(events, accidents, max_open_us=cap)
-    assert diff_rows(got.toPandas(), want.toPandas()) == ""
-
-
 @pytest.mark.parametrize("stream_job,batch_job", [
     (streams.ride_cleansing_stream, "ride_cleansing"),
     (streams.popular_places_stream, "popular_places"),

@@ -8,7 +8,7 @@ import pandas as pd
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from metrogrid.compare import diff_rows, duckdb_rows
+from compare import diff_rows, duckdb_rows
 from metrogrid.operators.sequence import with_neighbors
 from metrogrid.operators.trips import pair_trips, trip_speeds, unpaired_ride_events
 from metrogrid.plans import jobs
