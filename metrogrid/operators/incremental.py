@@ -9,8 +9,7 @@ emits the trips whose END is at or before the horizon and carries forward
   (a START that may still be paired, possibly with a carried later event).
 
 Without a horizon the step settles everything: it emits every trip and carries
-only the STARTs that end their ride's sequence. Daily loads use that; streams
-use a horizon that trails the newest event time by an allowed lateness.
+only the STARTs that end their ride's sequence. Daily loads use that.
 """
 
 from __future__ import annotations
