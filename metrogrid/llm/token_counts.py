@@ -14,6 +14,7 @@ import json
 import os
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import chain
 
 import pyarrow as pa
@@ -25,7 +26,7 @@ _WORD = re.compile(r"[\S\x1c-\x1f]+")
 
 CHUNK_CHARS = 32_768
 OVERLAP_CHARS = 256
-MAX_CACHED = 1_000_000
+MAX_CACHED = 500_000
 MAX_CACHED_CHARS = 64
 
 
@@ -87,6 +88,12 @@ class TokenCounter:
         return total + sum(s >= valid_from for s in here)
 
 
+@lru_cache(maxsize=2)
+def loaded(tokenizer_json: str, chunk_chars: int) -> TokenCounter:
+    """The counter, kept with the words it has counted for later tasks of a worker."""
+    return TokenCounter(tokenizer_json, chunk_chars)
+
+
 def token_count_column(spark: SparkSession, text: Column, tokenizer_json: str,
                        chunk_chars: int = CHUNK_CHARS) -> Column:
     """Number of tokens of a text column, without added special tokens; null and
@@ -95,7 +102,7 @@ def token_count_column(spark: SparkSession, text: Column, tokenizer_json: str,
 
     @F.arrow_udf("long")
     def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        counter = TokenCounter(vocabulary.value, chunk_chars)
+        counter = loaded(vocabulary.value, chunk_chars)
         for batch in batches:
             counts: list[int] = []
             for start in range(0, len(batch), 1000):
