@@ -13,10 +13,12 @@ import json
 import re
 from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,7 +31,7 @@ _SEGMENT = re.compile(f"{_SPACE}*{_SOLID}+|{_SPACE}+")
 _PRETOKEN = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 
-MAX_CACHED = 1_000_000
+MAX_CACHED = 500_000
 MAX_CACHED_CHARS = 64
 GROUP_CHARS = 4_000_000
 
@@ -54,7 +56,6 @@ class ByteBpe:
         raw = {text: "".join(chr(alphabet[c]) for c in text) for text in model["vocab"]
                if all(c in alphabet for c in text)}
         self.ids = {raw[text]: i for text, i in model["vocab"].items() if text in raw}
-        self.longest = max(map(len, self.ids))
         self.merges: dict[tuple[int, int], int] = {}
         self.halves: dict[int, tuple[int, int, int]] = {}
         for rank, pair in enumerate(model["merges"]):
@@ -100,7 +101,8 @@ class ByteBpe:
         one; go on to all prefixes of `word`."""
         ids, apart = self.ids, self._apart
         for end in range(len(last), len(word) + 1):
-            for begin in range(max(0, end - self.longest), end):
+            # Only one token fits, so the order is free; most tokens are short.
+            for begin in range(end - 1, -1, -1):
                 token = ids.get(word[begin:end])
                 if token is None:
                     continue
@@ -158,14 +160,36 @@ class ByteBpe:
             return [b"".join([long[s] if s in long else cache[s] for s in segments]) for segments in split]
         return [b"".join(map(cache.__getitem__, segments)) for segments in split]
 
-    def decode(self, ids: list[int]) -> str:
-        """The text of token ids; unknown ids are skipped, broken UTF-8 gives U+FFFD."""
-        table = self.bytes
-        try:
-            joined = b"".join(map(table.__getitem__, ids))
-        except KeyError:
-            joined = b"".join(table.get(i, b"") for i in ids)
-        return joined.decode("utf-8", "replace")
+
+@lru_cache(maxsize=2)
+def loaded(tokenizer_json: str) -> ByteBpe:
+    """The vocabulary, kept with the words it has encoded for later tasks of a worker."""
+    return ByteBpe(tokenizer_json)
+
+
+@lru_cache(maxsize=2)
+def token_bytes(tokenizer_json: str) -> pa.LargeBinaryArray:
+    """The bytes of each token id, and an empty last entry for unknown ids."""
+    known = loaded(tokenizer_json).bytes
+    return pa.array([known.get(i, b"") for i in range(max(known) + 2)], pa.large_binary())
+
+
+def decode(ids: pa.ListArray, table: pa.LargeBinaryArray) -> pa.StringArray:
+    """The text of each list of token ids; null stays null, unknown ids are
+    skipped, broken UTF-8 gives U+FFFD."""
+    flat = ids.flatten().fill_null(-1).to_numpy(zero_copy_only=False)
+    unknown = len(table) - 1
+    pieces = table.take(pa.array(np.where((flat < 0) | (flat > unknown), unknown, flat)))
+    sizes = pc.binary_length(pieces).to_numpy(zero_copy_only=False)
+    ends = np.concatenate([[0], sizes.cumsum()])
+    borders = np.concatenate([[0], ids.value_lengths().fill_null(0).to_numpy(zero_copy_only=False).cumsum()])
+    joined = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(ids), [
+        None, pa.py_buffer(ends[borders].astype(np.int64)), pieces.buffers()[2]])
+    try:
+        texts = joined.cast(pa.string())
+    except pa.ArrowInvalid:
+        texts = pa.array([x.as_py().decode("utf-8", "replace") for x in joined], pa.string())
+    return pc.if_else(ids.is_valid(), texts, None)
 
 
 def groups(values: list, size) -> Iterator[list]:
@@ -188,7 +212,7 @@ def encode_column(spark: SparkSession, text: Column, tokenizer_json: str) -> Col
 
     @F.arrow_udf("array<int>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        bpe = ByteBpe(vocabulary.value)
+        bpe = loaded(vocabulary.value)
         for batch in batches:
             packed = chain.from_iterable(
                 bpe.encode([t or "" for t in run]) for run in groups(batch.to_pylist(), lambda t: len(t or "")))
@@ -206,12 +230,12 @@ def decode_column(spark: SparkSession, ids: Column, tokenizer_json: str) -> Colu
     vocabulary = spark.sparkContext.broadcast(tokenizer_json)
 
     @F.arrow_udf("string")
-    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        bpe = ByteBpe(vocabulary.value)
+    def decode_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        table = token_bytes(vocabulary.value)
         for batch in batches:
-            yield pa.array((None if x is None else bpe.decode(x) for x in (v.as_py() for v in batch)), pa.string())
+            yield decode(batch, table)
 
-    return decode.asNondeterministic()(ids)
+    return decode_ids.asNondeterministic()(ids)
 
 
 def tokenize(docs: DataFrame, tokenizer_json: str, text: str = "text", ids: str = "token_ids") -> DataFrame:

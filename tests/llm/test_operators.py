@@ -7,6 +7,7 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -42,10 +43,15 @@ def test_bpe_equals_library_and_decodes(spark, odd):
     parts = ["'s", " ", "\n", "the", "ing", "12", "é", "!", "ABC", "　", "<|endoftext|>"]
     texts = ODD_TEXTS + ["".join(chance.choices(parts, k=30)) for _ in range(300)]
     own = bpe.ByteBpe(source)
-    for text, packed in zip(texts, own.encode(texts)):
-        ids = np.frombuffer(packed, np.int32).tolist()
-        assert ids == library.encode(text, add_special_tokens=False).ids
-        assert own.decode(ids) == text
+    encoded = [np.frombuffer(packed, np.int32).tolist() for packed in own.encode(texts)]
+    assert encoded == [library.encode(text, add_special_tokens=False).ids for text in texts]
+    table, lists = bpe.token_bytes(source), pa.array([None, *encoded, []], pa.list_(pa.int32()))
+    assert bpe.decode(lists, table).to_pylist() == [None, *texts, ""]
+    assert bpe.decode(lists[5:9], table).to_pylist() == texts[4:8]
+    # Half a character, and ids that the vocabulary doesn't have.
+    half = library.encode("é́", add_special_tokens=False).ids[:1] + [99_999, -5]
+    assert bpe.decode(pa.array([encoded[2], half, [None]], pa.list_(pa.int32())), table).to_pylist() == [
+        texts[2], library.decode(half[:1], skip_special_tokens=False), ""]
     back = bpe.detokenize(bpe.tokenize(odd, source), source)
     assert back.drop("token_ids").exceptAll(odd).count() == 0
 
