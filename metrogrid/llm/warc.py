@@ -25,6 +25,7 @@ MIN_SHARED_BYTES = 100
 FILE_BYTES = 256 << 20
 SPLIT_BYTES = 8 << 20
 READ_BYTES = 1 << 20
+PIECE_BYTES = 4 << 10
 BATCH_BYTES = 8 << 20
 RECORD = ("record_type string, record_id string, target_uri string, refers_to string, "
           "payload_digest string, payload_bytes long, payload binary")
@@ -130,29 +131,33 @@ def records_from(source, start: int, end: int) -> Iterator[tuple]:
         position = origin + at
         if position >= end:
             return
-        unpack, data, seen = zlib.decompressobj(31), [], 0
+        unpack, pieces, is_record = zlib.decompressobj(31), [], False
         try:
-            chunk = buffer[at:]
-            source.seek(origin + len(buffer))
-            while True:
-                piece = unpack.decompress(chunk)
-                data.append(piece)
-                seen += len(piece)
-                if seen >= 7 and not b"".join(data[:8])[:7] == b"WARC/1.":
-                    raise zlib.error("not a record")
-                if unpack.eof:
-                    break
-                if not (chunk := source.read(READ_BYTES)):
-                    raise zlib.error("cut off")
-            record = _parse(b"".join(data))
+            while not unpack.eof:
+                if at == len(buffer):
+                    origin, at = origin + len(buffer), 0
+                    source.seek(origin)
+                    if not (buffer := source.read(READ_BYTES)):
+                        raise zlib.error("cut off")
+                # Short pieces: what follows the member is copied by the unpacker.
+                packed = buffer[at:at + PIECE_BYTES]
+                at += len(packed)
+                pieces.append(unpack.decompress(packed))
+                if not is_record:
+                    data = b"".join(pieces)
+                    is_record = data.startswith(b"WARC/1.")
+                    if not is_record and len(data) >= 7:
+                        raise zlib.error("not a record")
+            record = _parse(b"".join(pieces))
         except zlib.error:
             record = None
         if record is None:
             position += 1  # the magic bytes were part of something else
+            if position < origin:
+                buffer, origin = b"", position
             continue
         yield record
-        rest, after = unpack.unused_data, source.tell() - len(unpack.unused_data)
-        buffer, origin, position = rest, after, after
+        position = origin + at - len(unpack.unused_data)
 
 
 def read_archives(spark: SparkSession, files: DataFrame, split_bytes: int = SPLIT_BYTES) -> DataFrame:

@@ -2,9 +2,11 @@
 brute force and exact round trips. All texts are made up for the tests."""
 
 import hashlib
+import io
 import itertools
 import os
 import random
+import zlib
 
 import numpy as np
 import pyarrow as pa
@@ -137,6 +139,21 @@ def test_archives_round_trip_over_tiny_splits(spark, scratch_dir):
         assert got["urn:page:2"].payload_digest == hashlib.sha256(b"p" * 200).hexdigest()
 
 
+def test_archive_ranges_own_each_record_once():
+    # Made-up archive: payloads over several reads, and members that are no records.
+    chance, packed, junk = random.Random(3), b"", zlib.compressobj(wbits=31)
+    other = warc.MAGIC + chance.randbytes(40) + junk.compress(b"no record") + junk.flush()
+    for i in range(60):
+        payload = chance.randbytes(2_500_000 if i == 30 else chance.choice([0, 5, 9000]))
+        packed += warc._record({"payload": payload, "refers_to": None, "url": "u", "page_id": i, "digest": "d"}, "2026")
+        packed += other * (i % 7 == 0)
+    source = io.BytesIO(packed)
+    source.size = lambda: len(packed)
+    for split in (7777, 1 << 20, len(packed)):
+        found = [r[1] for start in range(0, len(packed), split) for r in warc.records_from(source, start, start + split)]
+        assert found == [f"urn:page:{i}" for i in range(60)]
+
+
 def test_personal_data_patterns_and_consistency(spark, odd):
     # Invented contact data.
     text = "Call +1 (503) 555-8963 or bob.7@mail.example.com, 10.0.0.1 not 300.1.1.1; card 4111 1111 1111 1111."
