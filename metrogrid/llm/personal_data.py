@@ -6,6 +6,9 @@ country code, the local part of an address. A conditional random field labels
 all tokens that could belong to personal data. Neighbours are linked (the
 chain), and so are distant tokens that are equal or contain the same long part
 (the skips); loopy message passing spreads the patterns' labels over the links.
+Names, that is local parts without a digit, are looked for as whole tokens and
+linked to their address. Ordinary words of the corpus are no names: after
+support@example.com, "support" still is a word like any other.
 """
 
 from __future__ import annotations
@@ -33,13 +36,20 @@ _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _HINT = re.compile(r"[0-9@]")
 _TOKEN = re.compile(r"[^\s]*[0-9@][^\s]*")
+_WORD = re.compile(r"[^\s]+")
 _EDGES = ".,;:!?\"'()[]{}<>|*#&%$"
 
 SHAPES = 4096
+NAME = SHAPES  # the shape of all names: it says nothing about their label
 EDGE_PART = 5
 BP_STEPS = 8
 MIN_PROBABILITY = 0.9
 SAMPLE_DOCS = 20_000
+# A word is ordinary if it stands in this share of the documents, and in so many.
+ORDINARY_SHARE = 0.001
+ORDINARY_DOCS = 5
+# The longest local part that an address can have.
+MAX_NAME = 64
 
 
 def _luhn(digits: str) -> bool:
@@ -92,6 +102,31 @@ class Nodes:
         self.chain: list[tuple[int, int]] = []
         self.skip: list[tuple[int, int]] = []
 
+    def add_names(self, doc: int, text: str, spans: list[tuple[int, int, int]], ordinary: frozenset[str]) -> None:
+        """Tokens that repeat the name of an address in `text`, each linked to a
+        node for that address. Names with a digit are nodes by `add` already."""
+        names: dict[str, int | tuple[int, int]] = {}  # to the address, or to its node once it has one
+        for start, end, kind in spans:
+            if kind == 0:
+                name = text[start:text.index("@", start)].strip(_EDGES).lower()
+                if len(name) >= EDGE_PART and name not in ordinary and re.search("[a-z]", name) and not _HINT.search(name):
+                    names.setdefault(name, (start, end))
+        for m in _WORD.finditer(text) if names else ():
+            token = m[0].strip(_EDGES)
+            address = names.get(token.lower())
+            if address is None:
+                continue
+            if isinstance(address, tuple):
+                names[token.lower()] = address = self._node(doc, *address, NAME, 0)
+            start = m.start() + len(m[0]) - len(m[0].lstrip(_EDGES))
+            self.skip.append((address, self._node(doc, start, start + len(token), NAME, OTHER)))
+
+    def _node(self, doc: int, start: int, end: int, shape: int, label: int) -> int:
+        self.where.append((doc, start, end))
+        self.shape.append(shape)
+        self.label.append(label)
+        return len(self.where) - 1
+
     def add(self, doc: int, text: str, spans: list[tuple[int, int, int]], failed: list[tuple[int, int]]) -> None:
         last_end, before, seen, at, bad = -2, -1, {}, 0, 0
         for m in _TOKEN.finditer(text):
@@ -108,9 +143,7 @@ class Nodes:
             covered = at < len(spans) and spans[at][0] < end
             wrong = bad < len(failed) and failed[bad][0] < end and not covered
             shape = re.sub(r"[^\W\d_]+", "a", re.sub(r"[0-9]", "9", token))[:40] + "!" * wrong
-            self.where.append((doc, start, end))
-            self.shape.append(zlib.crc32(shape.encode()) % SHAPES)
-            self.label.append(spans[at][2] if covered else OTHER)
+            self._node(doc, start, end, zlib.crc32(shape.encode()) % SHAPES, spans[at][2] if covered else OTHER)
             if m.start() == last_end + 1:
                 self.chain.append((before, node))
             last_end, before = m.end(), node
@@ -123,11 +156,14 @@ class Nodes:
 
 
 class PersonalDataModel:
-    """CRF potentials: of shapes, of chain links and of skip links."""
+    """CRF potentials: of shapes, of chain links and of skip links; and the
+    ordinary words."""
 
-    def __init__(self, shapes: np.ndarray, chain: np.ndarray, skip: np.ndarray):
+    def __init__(self, shapes: np.ndarray, chain: np.ndarray, skip: np.ndarray, ordinary: frozenset[str] = frozenset()):
         share = (shapes.sum(axis=0) + 1) / (shapes.sum() + LABELS)
-        self.unary = np.log((shapes + 2 * share) / (shapes.sum(axis=1, keepdims=True) + 2))
+        known = np.log((shapes + 2 * share) / (shapes.sum(axis=1, keepdims=True) + 2))
+        self.unary = np.concatenate([known, np.zeros((1, LABELS))])
+        self.ordinary = ordinary
         self.chain, self.skip = self._association(chain), self._association(skip)
 
     @staticmethod
@@ -171,6 +207,7 @@ class PersonalDataModel:
             out.append([(*s, True) for s in spans])
             if spans:  # without any there is nothing to be consistent with
                 nodes.add(doc, text, spans, failed)
+                nodes.add_names(doc, text, spans, self.ordinary)
         if nodes.where:
             chances = self.probabilities(nodes)
             best = chances.argmax(axis=1)
@@ -183,31 +220,43 @@ class PersonalDataModel:
 
 def learn(docs: DataFrame, text: str = "text", key: str = "doc_id", sample_docs: int = SAMPLE_DOCS) -> PersonalDataModel:
     """Fit the potentials piecewise on the patterns' own labels in about
-    `sample_docs` documents, chosen by a hash of `key`."""
-    share = min(1.0, sample_docs / max(1, docs.count()))
+    `sample_docs` documents, chosen by a hash of `key`, and find the ordinary
+    words of these. Names are left out of the fit, as no pattern can label them."""
+    total = docs.count()
+    share = min(1.0, sample_docs / max(1, total))
     sample = docs.where(F.pmod(F.xxhash64(F.col(key)), F.lit(1_000_003)) / 1_000_003 < share).select(text)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found: dict[tuple[str, int, int], int] = defaultdict(int)
+        words: dict[str, int] = defaultdict(int)
         for batch in batches:
             for value in batch.column(0):
                 content, nodes = value.as_py() or "", Nodes()
                 spans, failed = pattern_spans(content)
                 nodes.add(0, content, spans, failed) if _HINT.search(content) else None
+                for word in {w.strip(_EDGES) for w in set(content.lower().split())}:
+                    if EDGE_PART <= len(word) <= MAX_NAME:
+                        words[word] += 1
                 for pair in zip(nodes.shape, nodes.label):
                     found["shape", *pair] += 1
                 for what, links in (("chain", nodes.chain), ("skip", nodes.skip)):
                     for a, b in links:
                         found[what, nodes.label[a], nodes.label[b]] += 1
-        rows = [(*k, n) for k, n in found.items()] or [("shape", 0, OTHER, 0)]
+        rows = [(*k, n) for k, n in found.items()] + [(f"word {w}", 0, 0, n) for w, n in words.items()]
+        rows = rows or [("shape", 0, OTHER, 0)]
         yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], ["what", "a", "b", "n"])
 
     tables = {"shape": np.zeros((SHAPES, LABELS)), "chain": np.zeros((LABELS, LABELS)), "skip": np.zeros((LABELS, LABELS))}
-    # At most (SHAPES + 2 * LABELS) * LABELS rows.
+    ordinary, least = set(), max(ORDINARY_DOCS, ORDINARY_SHARE * share * total)
+    # At most (SHAPES + 2 * LABELS) * LABELS rows, and the ordinary words: at most
+    # 1 / ORDINARY_SHARE times the words of an average document.
     for row in sample.mapInArrow(count, "what string, a long, b long, n long").groupBy("what", "a", "b").agg(
-            F.sum("n").alias("n")).toLocalIterator():
-        tables[row["what"]][row["a"], row["b"]] = row["n"]
-    return PersonalDataModel(tables["shape"], tables["chain"], tables["skip"])
+            F.sum("n").alias("n")).where(~F.col("what").startswith("word ") | (F.col("n") >= least)).toLocalIterator():
+        if row["what"].startswith("word "):
+            ordinary.add(row["what"][5:])
+        else:
+            tables[row["what"]][row["a"], row["b"]] = row["n"]
+    return PersonalDataModel(tables["shape"], tables["chain"], tables["skip"], frozenset(ordinary))
 
 
 def personal_data_column(spark: SparkSession, text: Column, model: PersonalDataModel) -> Column:

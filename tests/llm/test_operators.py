@@ -169,6 +169,17 @@ def test_personal_data_patterns_and_consistency(spark, odd):
     assert redacted[1] is None and redacted[6] == "12 !? 34"
 
 
+def test_names_of_addresses_are_personal_data(spark):
+    # Invented contact data.
+    text = "Ask Jane.Doe: mailto:jane.doe@example.com, support@example.com. " + "Then jane.doe, (jane.doe) " * 9 + "or support at example.com"
+    docs = spark.createDataFrame([(i, f"our support {prose(i, 9)} a{i}@example.com") for i in range(50)] + [
+        (99, text), (100, "jane.doe")], "doc_id long, text string")
+    model = personal_data.learn(docs)
+    redacted = {r[0]: r[1] for r in docs.select("doc_id", personal_data.redact_column(spark, F.col("text"), model)).collect()}
+    assert redacted[99] == "Ask <email>: mailto:<email>, <email>. " + "Then <email>, (<email>) " * 9 + "or support at example.com"
+    assert redacted[100] == "jane.doe"
+
+
 def test_languages_held_out_and_mixed(spark, odd):
     make = lambda kinds, seed: " ".join(random.Random(seed).choices(kinds, k=60))
     kinds = {"aa": [w + "en" for w in WORDS], "bb": [w[::-1] + "o" for w in WORDS]}
