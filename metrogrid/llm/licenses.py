@@ -2,8 +2,9 @@
 
 Each licence has a template. Its words that are rarest in the corpus are indexed
 with their positions. A document looks up those of its words that are indexed;
-each hit proposes where a template would start, and hits that agree on the start
-are verified word by word, together with a phrase that must be there.
+each hit proposes where a template would start. Where hits agree on the start, but
+for a few words left out or added, the template's words are looked for in their
+order, together with a phrase that must be there.
 Plain phrases (`PHRASES`) are reported wherever they stand.
 """
 
@@ -42,10 +43,12 @@ TEMPLATES = {
                   "free and unencumbered software"),
 }
 
-# Indexed words of each template, hits that must agree, and the share of a
-# template's words that must stand in place.
+# Indexed words of each template, hits that must agree, by how many words their
+# starts may differ ("the terms of" is often added), and the share of a template's
+# words that must be there in order.
 RARE_WORDS = 4
 MIN_HITS = 2
+SLACK = 3
 MIN_COVERAGE = 0.75
 
 # Bytes of words: digits, letters in lower case, and all of longer characters.
@@ -78,10 +81,34 @@ def word_rarity(docs: DataFrame, text: str = "text") -> dict[str, float]:
     return {w.decode(): math.log((total + 1) / (counts.get(w.decode(), 0) + 1)) for w in vocabulary}
 
 
+def _bits(notice: list[bytes]) -> dict[bytes, int]:
+    """For each word of a notice, a number with the bits of its positions set."""
+    bits: dict[bytes, int] = defaultdict(int)
+    for position, word in enumerate(notice):
+        bits[word] |= 1 << position
+    return dict(bits)
+
+
+def _in_order(bits: dict[bytes, int], size: int, words: list[bytes]) -> tuple[int, int]:
+    """How many of a notice's `size` words stand in `words` in the same order, and
+    how many of `words` it takes to find them (the longest common subsequence, with
+    all positions of the notice in the bits of one number)."""
+    full = (1 << size) - 1
+    open_, most, taken = full, 0, 0
+    for i, word in enumerate(words):
+        if word in bits:
+            hit = open_ & bits[word]
+            open_ = ((open_ + hit) | (open_ - hit)) & full
+            if size - open_.bit_count() > most:
+                most, taken = size - open_.bit_count(), i + 1
+    return most, taken
+
+
 class LicenseIndex:
     def __init__(self, rarity: dict[str, float]):
         self.templates = {label: (notice.encode().split(), phrase.encode().split())
                           for label, (notice, phrase) in TEMPLATES.items()}
+        self.bits = {label: (_bits(notice), _bits(notice[::-1])) for label, (notice, _) in self.templates.items()}
         self.phrases = [(p.encode().split(), label) for p, label in PHRASES.items()]
         self.postings: dict[bytes, list[tuple[str, int]]] = defaultdict(list)
         for label, (words, _) in self.templates.items():
@@ -103,17 +130,34 @@ class LicenseIndex:
                         places.add((at, at + len(phrase), label, True, 1.0))
             for label, position in self.postings.get(word, ()):
                 votes[label, at - position].add(word)
-        for (label, start), hits in votes.items():
-            notice, phrase = self.templates[label]
-            if len(hits) < MIN_HITS:
-                continue
-            first, end = max(start, 0), start + len(notice)
-            there = words[first:end]
-            score = sum(a == b for a, b in zip(there, notice[first - start:])) / len(notice)
-            if score >= MIN_COVERAGE and any(there[i:i + len(phrase)] == phrase for i in range(len(there))):
-                places.add((first, min(end, len(words)), label, False, score))
+        last: dict[str, tuple[int, int, str, bool, float]] = {}
+        for label, start in sorted(votes):
+            hits = set().union(*[votes.get((label, start + k), ()) for k in range(-SLACK, SLACK + 1)])
+            place = self._verify(label, start, words) if len(hits) >= MIN_HITS else None
+            # Starts close to each other find the same notice: the best one stays.
+            if place and label in last and place[0] < last[label][1]:
+                if place[4] <= last[label][4]:
+                    continue
+                places.discard(last[label])
+            if place:
+                last[label] = place
+                places.add(place)
         return len(words), [(label, a, b, plain, score) for a, b, label, plain, score in sorted(places)]
 
+    def _verify(self, label: str, start: int, words: list[bytes]) -> tuple[int, int, str, bool, float] | None:
+        """The notice `label` at about `start`, if it is there."""
+        notice, phrase = self.templates[label]
+        forward, backward = self.bits[label]
+        first = max(start - SLACK, 0)
+        near = words[first:max(start + len(notice) + SLACK, 0)]
+        found, end = _in_order(forward, len(notice), near)
+        if found < MIN_COVERAGE * len(notice):
+            return None
+        there = near[end - _in_order(backward, len(notice), near[end - 1::-1])[1]:end]
+        if not any(there[i:i + len(phrase)] == phrase for i in range(len(there))):
+            return None
+        return first + end - len(there), first + end, label, False, found / len(notice)
+
 
 PLACES = "n_words long, places array<struct<label:string,start:long,end:long,is_phrase:boolean,score:double>>"
 

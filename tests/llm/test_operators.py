@@ -213,6 +213,15 @@ def test_licences(spark, odd):
     assert places[50] == [("apache-2.0", 1), ("reserved", 9)] and places[51] == places[1] == []
 
 
+def test_licence_notices_with_words_left_out_or_added():
+    index = licenses.LicenseIndex({})
+    found = lambda text: [(label, a, b) for label, a, b, plain, _ in index.scan(text)[1] if not plain]
+    assert found("It is licensed under the Apache License 2.0 now") == [("apache-2.0", 2, 9)]
+    assert found("Released under the terms of the MIT License. " * 2) == [("mit", 0, 8), ("mit", 8, 16)]
+    assert found("Permission to use, copy, modify, and distribute this software for any purpose with or without fee") == [("isc", 0, 16)]
+    assert found("apache version license the under licensed") == found("apache " * 50) == []
+
+
 def test_quality_finds_marked_words(spark, odd):
     texts = [(i, prose(i, 40) + (" vile" if i % 4 == 0 else ""), "s", "en") for i in range(200)]
     docs = spark.createDataFrame(texts, "doc_id long, text string, source string, lang string")
