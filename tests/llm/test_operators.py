@@ -222,6 +222,30 @@ def test_licence_notices_with_words_left_out_or_added():
     assert found("apache version license the under licensed") == found("apache " * 50) == []
 
 
+GNU_HEADER = """This program is free software: you can redistribute it and/or modify it under the terms of the GNU {}General
+    Public License as published by the Free Software Foundation, either version {} of the License, or (at your option) any later version."""
+
+
+@pytest.mark.parametrize("text, labels", [
+    (GNU_HEADER.format("", "3"), {"gpl-3.0"}), (GNU_HEADER.format("", "2"), {"gpl-2.0"}),
+    (GNU_HEADER.format("Lesser ", "2.1"), {"lgpl-2.1"}), (GNU_HEADER.format("Affero ", "3"), {"agpl-3.0"}),
+    ("Text is available under the Creative Commons Attribution-ShareAlike License 4.0; additional terms may apply.", {"cc-by-sa-4.0"}),
+    ("This work is licensed under a Creative Commons Attribution-ShareAlike 3.0 Unported License.", {"cc-by-sa-3.0"}),
+    ("This work is licensed under a Creative Commons Attribution 4.0 International License.", {"cc-by-4.0"}),
+    ("Available under the Creative Commons Attribution-ShareAlike License.", {"cc-by-sa"}),
+    ("Licensed under CC BY-NC-SA 4.0.", {"cc-by-nc-sa-4.0"}), ("Licensed under CC BY-NC 4.0.", {"cc-by-nc-4.0"}),
+    ("The data are released under CC0.", {"cc0-1.0"}), ("Licensed under the GPLv2 or later", {"gpl-2.0"}),
+    ("This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0 "
+     "which is available at", {"epl-2.0"}),
+    ("The contents of this file are subject to the Mozilla Public License Version 1.1", {"mpl-1.1"}),
+    ("Licensed under the GNU Lesser General Public License", {"lgpl"}),
+    ("Licensed under the Apache License, Version 1.1", {"apache-1.1"}),
+    ("The general public needs a license, version 3 of the creative work is in common use", set())])
+def test_usual_licence_notices(text, labels):
+    found = licenses.LicenseIndex({}).scan(text)[1]
+    assert {label for label, _, _, plain, _ in found if not plain} == labels
+
+
 def test_quality_finds_marked_words(spark, odd):
     texts = [(i, prose(i, 40) + (" vile" if i % 4 == 0 else ""), "s", "en") for i in range(200)]
     docs = spark.createDataFrame(texts, "doc_id long, text string, source string, lang string")
