@@ -13,6 +13,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from metrogrid.llm import (bpe, components, contamination, fingerprints, languages, licenses, near_duplicates,
                            personal_data, quality, token_counts, warc)
 from metrogrid.llm.queries import vocabulary
@@ -195,6 +196,17 @@ def test_languages_held_out_and_mixed(spark, odd):
     assert languages.learn(docs.limit(0)).languages == []
 
 
+def test_documents_in_three_languages_are_kept(spark):
+    kinds = {"aa": [w + "en" for w in WORDS], "bb": [w[::-1] + "o" for w in WORDS], "cc": [w.replace("a", "y") + "ux" for w in WORDS]}
+    make = lambda lang, seed: " ".join(random.Random(seed).choices(kinds[lang], k=60))
+    rows = [(i, make(lang, i), lang) for i in range(60) for lang in kinds]
+    mixed = [(100, " ".join(make(lang, 900) for lang in kinds), None), (101, "12 !? 34", None), (102, None, None)]
+    docs = spark.createDataFrame(rows + mixed, "doc_id long, text string, lang string")
+    kept = corpus_pipeline.keep_identified(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert [r.doc_id for r in kept.where("doc_id >= 100").collect()] == [100]
+
+
 def test_fingerprints_and_edits(spark, odd):
     rows = fingerprints.compare_with_edits(odd).select("*", fingerprints.likeness(F.col("sketch"), F.col("edited_sketch")).alias("near")).collect()
     by = {r.doc_id: r for r in rows}
