@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import json
 import re
+import sys
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
@@ -31,9 +32,13 @@ _SEGMENT = re.compile(f"{_SPACE}*{_SOLID}+|{_SPACE}+")
 _PRETOKEN = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 
-MAX_CACHED = 500_000
+# Encodings that a worker keeps: two generations of this size each. A full one
+# replaces the older, whose words come back when they are seen again.
+MAX_CACHE_BYTES = 12 << 20
+MAX_CACHED_PAIRS = 100_000
 MAX_CACHED_CHARS = 64
-GROUP_CHARS = 4_000_000
+GROUP_CHARS = 1_000_000
+GROUP_TOKENS = 250_000
 
 
 def byte_alphabet() -> dict[str, int]:
@@ -72,6 +77,8 @@ class ByteBpe:
         self._special = re.compile("(" + "|".join(
             re.escape(t) for t in sorted(self.special, key=len, reverse=True)) + ")") if self.special else None
         self._cache: dict[str, bytes] = {}
+        self._older: dict[str, bytes] = {}
+        self._cache_bytes = 0
         self._apart: dict[tuple[int, int], bool] = {}
 
     def _border_holds(self, left: int, right: int) -> bool:
@@ -118,8 +125,6 @@ class ByteBpe:
 
     def encode_words(self, words: set[str]) -> dict[str, bytes]:
         """Packed 32-bit token ids of each distinct pre-token."""
-        if len(self._apart) > MAX_CACHED:
-            self._apart.clear()
         out, last, before = {}, [0], ""
         for raw, word in sorted((w.encode().decode("latin-1"), w) for w in words):
             shared, most = 0, min(len(raw), len(before))
@@ -144,18 +149,24 @@ class ByteBpe:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Packed 32-bit token ids of each text."""
-        if len(self._cache) > MAX_CACHED:
-            self._cache.clear()
+        if self._cache_bytes > MAX_CACHE_BYTES:
+            self._older, self._cache, self._cache_bytes = self._cache, {}, 0
+        if len(self._apart) > MAX_CACHED_PAIRS:
+            self._apart = {}
         cache = self._cache
         if not cache:
             cache.update((t, np.int32(i).tobytes()) for t, i in self.special.items())
         split = [self._segments(t) for t in texts]
+        unseen = set(chain.from_iterable(split)).difference(cache)
+        again = {s: self._older[s] for s in unseen.intersection(self._older)}
         fresh = {s: [s] if s[1:].isalpha() and s[0] == " " else _PRETOKEN.findall(s)
-                 for s in set(chain.from_iterable(split)).difference(cache)}
+                 for s in unseen.difference(again)}
         words = self.encode_words(set(chain.from_iterable(fresh.values())))
         known = {s: b"".join(map(words.__getitem__, parts)) for s, parts in fresh.items()}
         long = {s: known.pop(s) for s in fresh if len(s) > MAX_CACHED_CHARS}
+        known |= again
         cache.update(known)
+        self._cache_bytes += sum(map(sys.getsizeof, chain(known, known.values())))
         if long:
             return [b"".join([long[s] if s in long else cache[s] for s in segments]) for segments in split]
         return [b"".join(map(cache.__getitem__, segments)) for segments in split]
@@ -170,10 +181,30 @@ def loaded(tokenizer_json: str) -> ByteBpe:
 @lru_cache(maxsize=2)
 def token_bytes(tokenizer_json: str) -> pa.LargeBinaryArray:
     """The bytes of each token id, and an empty last entry for unknown ids."""
-    known = loaded(tokenizer_json).bytes
+    known = ByteBpe(tokenizer_json).bytes
     return pa.array([known.get(i, b"") for i in range(max(known) + 2)], pa.large_binary())
 
 
+def runs(sizes: pa.Array, most: int) -> Iterator[slice]:
+    """Ranges of rows whose `sizes` add up to at most `most`; a larger row is alone."""
+    ends = np.cumsum(sizes.fill_null(0).to_numpy(zero_copy_only=False))
+    start = 0
+    while start < len(ends):
+        before = ends[start - 1] if start else 0
+        end = max(start + 1, int(np.searchsorted(ends, before + most, side="right")))
+        yield slice(start, end)
+        start = end
+
+
+def encode(bpe: ByteBpe, texts: pa.StringArray) -> Iterator[pa.ListArray]:
+    """Token ids of each text, run by run; null stays null."""
+    for rows in runs(pc.utf8_length(texts), GROUP_CHARS):
+        packed = bpe.encode([t or "" for t in texts[rows].to_pylist()])
+        ends = np.cumsum([0, *(len(p) // 4 for p in packed)])
+        yield pa.ListArray.from_arrays(
+            pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(packed), np.int32)), mask=texts[rows].is_null())
+
+
 def decode(ids: pa.ListArray, table: pa.LargeBinaryArray) -> pa.StringArray:
     """The text of each list of token ids; null stays null, unknown ids are
     skipped, broken UTF-8 gives U+FFFD."""
@@ -192,37 +223,18 @@ def decode(ids: pa.ListArray, table: pa.LargeBinaryArray) -> pa.StringArray:
     return pc.if_else(ids.is_valid(), texts, None)
 
 
-def groups(values: list, size) -> Iterator[list]:
-    """`values` in runs of about GROUP_CHARS in total `size`, at least one each."""
-    run, total = [], 0
-    for value in values:
-        run.append(value)
-        total += size(value)
-        if total >= GROUP_CHARS:
-            yield run
-            run, total = [], 0
-    if run:
-        yield run
-
-
 def encode_column(spark: SparkSession, text: Column, tokenizer_json: str) -> Column:
     """Token ids (array of int) of a text column; null stays null, an empty text
     gives an empty array. Strings of added tokens become those tokens."""
     vocabulary = spark.sparkContext.broadcast(tokenizer_json)
 
     @F.arrow_udf("array<int>")
-    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def encode_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         bpe = loaded(vocabulary.value)
         for batch in batches:
-            packed = chain.from_iterable(
-                bpe.encode([t or "" for t in run]) for run in groups(batch.to_pylist(), lambda t: len(t or "")))
-            packed = list(packed)
-            ends = np.cumsum([0, *(len(p) // 4 for p in packed)])
-            yield pa.ListArray.from_arrays(
-                pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(packed), np.int32)),
-                mask=batch.is_null() if len(batch) else None)
+            yield from encode(bpe, batch)
 
-    return encode.asNondeterministic()(text)
+    return encode_texts.asNondeterministic()(text)
 
 
 def decode_column(spark: SparkSession, ids: Column, tokenizer_json: str) -> Column:
@@ -233,7 +245,8 @@ def decode_column(spark: SparkSession, ids: Column, tokenizer_json: str) -> Colu
     def decode_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         table = token_bytes(vocabulary.value)
         for batch in batches:
-            yield decode(batch, table)
+            for rows in runs(batch.value_lengths(), GROUP_TOKENS):
+                yield decode(batch[rows], table)
 
     return decode_ids.asNondeterministic()(ids)
 

@@ -6,6 +6,7 @@ import io
 import itertools
 import os
 import random
+import sys
 import zlib
 
 import numpy as np
@@ -59,6 +60,24 @@ def test_bpe_equals_library_and_decodes(spark, odd):
     assert back.drop("token_ids").exceptAll(odd).count() == 0
 
 
+def test_bpe_caches_stay_small(monkeypatch):
+    monkeypatch.setattr(bpe, "MAX_CACHE_BYTES", 20_000)
+    monkeypatch.setattr(bpe, "MAX_CACHED_PAIRS", 500)
+    monkeypatch.setattr(bpe, "GROUP_CHARS", 2_000)
+    source = vocabulary("byte_bpe_50k.json")
+    small, free = bpe.ByteBpe(source), bpe.ByteBpe(source)
+    chance = random.Random(4)
+    texts = ["".join(chance.choices("abcdeit  ", k=chance.choice([0, 40, 900, 5000]))) for _ in range(150)]
+    parts = []
+    for part in bpe.encode(small, pa.array([*texts, None])):
+        parts += part.to_pylist()
+        run = 2_000 * 200  # one more group may come on top
+        assert sum(map(sys.getsizeof, itertools.chain(small._cache, small._cache.values()))) < 20_000 + run
+        assert sum(map(sys.getsizeof, itertools.chain(small._older, small._older.values()))) < 20_000 + run
+        assert len(small._apart) < 500 + 5_000
+    assert small._older and parts == [*(np.frombuffer(x, np.int32).tolist() for x in free.encode(texts)), None]
+
+
 def test_token_counts_equal_library_also_when_spliced(spark, odd):
     from tokenizers import Tokenizer
     source = vocabulary("word_bpe_49k.json")
