@@ -39,7 +39,7 @@ _TOKEN = re.compile(r"[^\s]*[0-9@][^\s]*")
 _WORD = re.compile(r"[^\s]+")
 _EDGES = ".,;:!?\"'()[]{}<>|*#&%$"
 
-SHAPES = 4096
+SHAPES = 65_536
 NAME = SHAPES  # the shape of all names: it says nothing about their label
 EDGE_PART = 5
 BP_STEPS = 8
@@ -78,7 +78,8 @@ def pattern_spans(text: str) -> tuple[list[tuple[int, int, int]], list[tuple[int
         return [], []
     spans, failed = [(a, b, 0) for a, b in _emails(text)], []
     for m in _IP.finditer(text):
-        good = all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in m[0].split("."))
+        parts = [p.lstrip("0") or "0" for p in m[0].split(".")]  # int() refuses very long runs
+        good = all(len(p) <= 3 and int(p) <= 255 for p in parts)
         spans.append((*m.span(), 1)) if good else failed.append(m.span())
     for m in _CARD.finditer(text):
         digits = m[0].replace(" ", "").replace("-", "")
@@ -129,7 +130,7 @@ class Nodes:
 
     def add(self, doc: int, text: str, spans: list[tuple[int, int, int]], failed: list[tuple[int, int]]) -> None:
         last_end, before, seen, at, bad = -2, -1, {}, 0, 0
-        for m in _TOKEN.finditer(text):
+        for m in _TOKEN.finditer(text) if _HINT.search(text) else ():
             raw = m[0]
             token = raw.strip(_EDGES)
             start = m.start() + len(raw) - len(raw.lstrip(_EDGES))
@@ -142,7 +143,8 @@ class Nodes:
                 bad += 1
             covered = at < len(spans) and spans[at][0] < end
             wrong = bad < len(failed) and failed[bad][0] < end and not covered
-            shape = re.sub(r"[^\W\d_]+", "a", re.sub(r"[0-9]", "9", token))[:40] + "!" * wrong
+            # Runs of letters, and of digits longer than any number here, count as equally long.
+            shape = re.sub(r"[^\W\d_]+", "a", re.sub(r"9{20,}", "99", re.sub(r"[0-9]", "9", token))) + "!" * wrong
             self._node(doc, start, end, zlib.crc32(shape.encode()) % SHAPES, spans[at][2] if covered else OTHER)
             if m.start() == last_end + 1:
                 self.chain.append((before, node))
@@ -205,9 +207,8 @@ class PersonalDataModel:
         for doc, text in enumerate(texts):
             spans, failed = pattern_spans(text or "")
             out.append([(*s, True) for s in spans])
-            if spans:  # without any there is nothing to be consistent with
-                nodes.add(doc, text, spans, failed)
-                nodes.add_names(doc, text, spans, self.ordinary)
+            nodes.add(doc, text or "", spans, failed)
+            nodes.add_names(doc, text or "", spans, self.ordinary)
         if nodes.where:
             chances = self.probabilities(nodes)
             best = chances.argmax(axis=1)
@@ -233,7 +234,7 @@ def learn(docs: DataFrame, text: str = "text", key: str = "doc_id", sample_docs:
             for value in batch.column(0):
                 content, nodes = value.as_py() or "", Nodes()
                 spans, failed = pattern_spans(content)
-                nodes.add(0, content, spans, failed) if _HINT.search(content) else None
+                nodes.add(0, content, spans, failed)
                 for word in {w.strip(_EDGES) for w in set(content.lower().split())}:
                     if EDGE_PART <= len(word) <= MAX_NAME:
                         words[word] += 1

@@ -6,6 +6,7 @@ import io
 import itertools
 import os
 import random
+import re
 import sys
 import zlib
 
@@ -189,6 +190,40 @@ def test_personal_data_patterns_and_consistency(spark, odd):
     assert redacted[1] is None and redacted[6] == "12 !? 34"
 
 
+def brute_spans(text):
+    """The same patterns tried at each place in turn, the checks after them."""
+    out = []
+    kinds = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
+             "card": r"[0-9]([\x20-]?[0-9])+", "phone": r"\+[0-9][\x20().0-9-]+[0-9]"}
+    for number, (kind, pattern) in enumerate(kinds.items()):
+        for m in re.finditer(pattern, text):
+            digits = [int(c) for c in m[0] if c in "0123456789"]
+            luhn = sum(d if i % 2 == 0 else d * 2 - 9 * (d > 4) for i, d in enumerate(reversed(digits)))
+            if (kind == "email" or kind == "ip" and all(p.strip("0") == "" or float(p) <= 255 for p in m[0].split("."))
+                    or kind == "card" and 14 <= len(digits) <= 19 and luhn % 10 == 0 or kind == "phone" and 10 <= len(digits) <= 15):
+                out.append((*m.span(), number))
+    return sorted(out, key=lambda s: (s[0], s[2]))
+
+
+def test_personal_data_patterns_equal_brute_force():
+    chance = random.Random(11)
+    parts = ["1", "9", "0", "25", "4111 1111 1111 1111", ".", "-", " ", "+", "@", "a", "b.c", "(", ")", "10.0.0.1", "é"]
+    for _ in range(4000):
+        text = "".join(chance.choices(parts, k=chance.randrange(30)))
+        assert personal_data.pattern_spans(text)[0] == brute_spans(text), text
+    zeros = "0" * 9000 + "1.1.1.1 "
+    assert personal_data.pattern_spans(zeros + "7" * 9000 + ".1.1.1")[0] == [(0, 9007, 1)]
+
+
+def test_bare_numbers_are_found_whatever_else_a_text_has(spark):
+    # Invented contact data.
+    docs = spark.createDataFrame([(i, f"Call +1 (503) 555-{1000 + i} now, item 12-{i}") for i in range(60)] + [
+        (100, "ask 555-8963"), (101, "ask 555-8963 at 10.0.0.1"), (102, "item 12-7 costs 1999")], "doc_id long, text string")
+    model = personal_data.learn(docs)
+    redacted = {r[0]: r[1] for r in docs.select("doc_id", personal_data.redact_column(spark, F.col("text"), model)).collect()}
+    assert [redacted[i] for i in (100, 101, 102)] == ["ask <phone>", "ask <phone> at <ip>", "item 12-7 costs 1999"]
+
+
 def test_names_of_addresses_are_personal_data(spark):
     # Invented contact data.
     text = "Ask Jane.Doe: mailto:jane.doe@example.com, support@example.com. " + "Then jane.doe, (jane.doe) " * 9 + "or support at example.com"
