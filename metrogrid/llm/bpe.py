@@ -34,8 +34,8 @@ _PRETOKEN = regex.compile(
 
 # Encodings that a worker keeps: two generations of this size each. A full one
 # replaces the older, whose words come back when they are seen again.
-MAX_CACHE_BYTES = 12 << 20
-MAX_CACHED_PAIRS = 100_000
+MAX_CACHE_BYTES = 32 << 20
+MAX_CACHED_PAIRS = 250_000
 MAX_CACHED_CHARS = 64
 GROUP_CHARS = 1_000_000
 GROUP_TOKENS = 250_000
@@ -161,7 +161,9 @@ class ByteBpe:
         again = {s: self._older[s] for s in unseen.intersection(self._older)}
         fresh = {s: [s] if s[1:].isalpha() and s[0] == " " else _PRETOKEN.findall(s)
                  for s in unseen.difference(again)}
-        words = self.encode_words(set(chain.from_iterable(fresh.values())))
+        parts = set(chain.from_iterable(fresh.values()))
+        words = {p: found for p in parts if (found := cache.get(p) or self._older.get(p)) is not None}
+        words |= self.encode_words(parts.difference(words))
         known = {s: b"".join(map(words.__getitem__, parts)) for s, parts in fresh.items()}
         long = {s: known.pop(s) for s in fresh if len(s) > MAX_CACHED_CHARS}
         known |= again
