@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from metrogrid.llm import (bpe, contamination, fingerprints, languages, licenses, near_duplicates, personal_data,
-                           quality, token_counts, warc)
+from metrogrid.llm import (bpe, contamination, fingerprints, languages, licenses, metric_tree, near_duplicates,
+                           personal_data, quality, token_counts, vectors, warc)
 from metrogrid.session import work_dir
 
 
@@ -125,3 +125,9 @@ def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", "n_words", F.size(base).cast("long").alias("n_base"), F.array_min(starts).alias("first_word"),
         F.array_max(starts).alias("last_word"), labels(base).alias("base_labels"), labels(F.col("places")).alias("labels"),
         F.coalesce(F.array_max(F.transform("places", lambda p: p["score"])), F.lit(0.0)).alias("score"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 highest inner products for every twentieth vector, against all others."""
+    rows = vectors.whole_vectors(spark.read.parquet(f"{folder}/embeddings.parquet"), "vec_id", "embedding", scale=64)
+    return metric_tree.highest_products(rows, rows.where("id % 20 = 0"), k=20)
