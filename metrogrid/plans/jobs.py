@@ -209,3 +209,11 @@ def run_line_parsing(spark: SparkSession, lines_path: str, events_output: str,
     lines = spread(read_ride_lines(spark, lines_path))
     write_result(line_source.parse_ride_lines(lines), events_output)
     write_result(line_source.rejected_ride_lines(lines), quarantine_output)
+
+
+def load_ride_archive(spark: SparkSession, archive: str, events_output: str, quarantine_output: str) -> None:
+    """Parse a raw ride file (or a folder of them) of any size: accepted events with
+    their line numbers to one table, rejected lines with reasons to the other."""
+    lines = line_source.read_ride_files(spark, archive)
+    write_result(line_source.parse_ride_lines(lines), events_output)
+    write_result(line_source.rejected_ride_lines(lines), quarantine_output)

@@ -1,25 +1,28 @@
 """Raw CSV ride files, one row per physical line, into typed ride events.
 
 Every line is either accepted as a ride event or quarantined with a reason,
-so no input line is lost. Parsing is column expressions only: split at
-commas, trim, validate each field with a pattern, then cast.
+so no input line is lost. Parsing is column expressions only: one pattern for
+the form of the line, then each field is trimmed and cast once.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from metrogrid.schemas import RIDE_COLUMNS, RIDE_LINE
+from metrogrid.schemas import RIDE_COLUMNS, RIDE_EVENT
 
-# Ride files hold nine fields per line: ride_id, time, kind, start_lon,
-# start_lat, end_lon, end_lat, passenger_cnt, travel_distance.
-N_FIELDS = 9
+# The fields of a line, by the event column that each becomes.
+FILE_COLUMNS = ["ride_id", "ts", "is_start", "start_lon", "start_lat", "end_lon", "end_lat", "passenger_cnt",
+                "travel_distance"]
+N_FIELDS = len(FILE_COLUMNS)
 TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
-_INT = r"^[+-]?[0-9]+\z"
-_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
-_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
-_COUNT = r"^[0-9]+\z"
+_BLANKS = r"[ \t]*"
+_NUMBER = r"(?:[+-]?[0-9]+(?:\.[0-9]+)?)?"
+# The form of a whole line; whether its kind is known and its values exist is checked apart.
+_FORM = "^" + ",".join(_BLANKS + field + _BLANKS for field in [
+    r"[+-]?[0-9]+", r"[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}", r"[^,]*",
+    *[_NUMBER] * 4, r"[0-9]*", _NUMBER]) + r"\z"
 
 LINE_SOURCE_COLUMNS = ["file_name", "line_no"]
 
@@ -30,65 +33,33 @@ def _body() -> Column:
     return F.when(line.endswith("\r"), F.expr("substring(line, 1, length(line) - 1)")).otherwise(line)
 
 
-def _field(i: int) -> Column:
-    return F.col(f"_f{i}")
-
-
-def _optional(i: int, pattern: str) -> Column:
-    return (_field(i) == "") | _field(i).rlike(pattern)
-
-
-def _parsed_columns() -> dict[str, Column]:
-    f = _field
-
-    def num(i: int) -> Column:
-        return F.when(f(i) != "", f(i).cast("double"))
-    return {
-        "ride_id": F.expr("try_cast(_f0 AS BIGINT)"),
-        "ts": F.try_to_timestamp(f(1), F.lit(TIME_FORMAT)),
-        "is_start": F.upper(f(2)) == "START",
-        "start_lon": num(3), "start_lat": num(4), "end_lon": num(5), "end_lat": num(6),
-        "passenger_cnt": F.when(f(7) != "", F.expr("try_cast(_f7 AS INT)")),
-        "travel_distance": num(8),
-    }
-
-
-def _all_valid(cols: dict[str, Column]) -> Column:
-    f = _field
-    ok = (f(0).rlike(_INT) & cols["ride_id"].isNotNull()
-          & f(1).rlike(_TIME) & cols["ts"].isNotNull()
-          & F.upper(f(2)).isin("START", "END")
-          & _optional(7, _COUNT)
-          & ((f(7) == "") | F.coalesce(cols["passenger_cnt"].between(0, 32767), F.lit(False))))
-    for i in (3, 4, 5, 6, 8):
-        ok = ok & _optional(i, _DECIMAL)
-    return F.coalesce(ok, F.lit(False))
+def _typed(field: Column, name: str) -> Column:
+    """The value of a trimmed field, or null if it is empty or has none."""
+    if name == "ts":
+        return F.try_to_timestamp(field, F.lit(TIME_FORMAT))
+    if name == "is_start":
+        return F.when(F.upper(field) == "START", True).when(F.upper(field) == "END", False)
+    return field.try_cast(RIDE_EVENT[name].dataType)
 
 
 def _classified(lines: DataFrame) -> DataFrame:
-    """Lines with a `reason` (NULL when accepted) and parsed `_p_*` columns."""
+    """Lines with the columns of a ride event, null where a field has no value, and
+    a `reason`, null when accepted."""
     split = lines.withColumn("_body", _body()).withColumn("_parts", F.split("_body", ",", -1))
-    blank = F.lit(" \t")
-    fields = split.select("*", F.size("_parts").alias("_n"),
-                          *[F.btrim(F.get("_parts", i), blank).alias(f"_f{i}") for i in range(N_FIELDS)])
-    cols = _parsed_columns()
-    reason = (F.when(F.col("_body").rlike(r"^[ \t]*\z"), "empty")
-               .when(F.col("_f0") == "ride_id", "header")
-               .when(F.col("_n") != N_FIELDS, "field_count")
-               .when(~_all_valid(cols), "bad_value"))
-    classified = fields.withColumn("reason", reason)
-    return classified.select("*", *[F.when(F.col("reason").isNull(), e).alias(f"_p_{n}")
-                                for n, e in cols.items()])
+    trimmed = [F.btrim(F.get("_parts", i), F.lit(" \t")) for i in range(N_FIELDS)]
+    typed = split.select("*", trimmed[0].alias("_first"), (trimmed[FILE_COLUMNS.index("passenger_cnt")] == "").alias("_no_count"),
+                         *[_typed(field, name).alias(name) for field, name in zip(trimmed, FILE_COLUMNS)])
+    valid = (F.col("_body").rlike(_FORM) & F.col("ride_id").isNotNull() & F.col("ts").isNotNull()
+             & F.col("is_start").isNotNull() & (F.col("_no_count") | F.col("passenger_cnt").isNotNull()))
+    return typed.withColumn("reason", F.when(F.col("_body").rlike(r"^[ \t]*\z"), "empty")
+                            .when(F.col("_first") == "ride_id", "header")
+                            .when(F.size("_parts") != N_FIELDS, "field_count")
+                            .when(~F.coalesce(valid, F.lit(False)), "bad_value"))
 
 
 def parse_ride_lines(lines: DataFrame) -> DataFrame:
     """Accepted ride events with the file and line they came from."""
-    df = _classified(lines).where(F.col("reason").isNull())
-    typed = [F.col(f"_p_{c}").cast(t).alias(c) for c, t in
-             [("ride_id", "bigint"), ("ts", "timestamp"), ("is_start", "boolean"),
-              ("start_lon", "double"), ("start_lat", "double"), ("end_lon", "double"),
-              ("end_lat", "double"), ("passenger_cnt", "smallint"), ("travel_distance", "double")]]
-    return df.select(*LINE_SOURCE_COLUMNS, *typed)
+    return _classified(lines).where(F.col("reason").isNull()).select(*LINE_SOURCE_COLUMNS, *RIDE_COLUMNS)
 
 
 def rejected_ride_lines(lines: DataFrame) -> DataFrame:
@@ -105,14 +76,19 @@ def ride_events_from_lines(lines: DataFrame) -> DataFrame:
 
 def read_ride_files(spark: SparkSession, path: str) -> DataFrame:
     """Read CSV ride files as text, one row per physical line, in the line
-    layout (file_name, line_no, line). Line numbers follow each file's own line
-    order, which `wholetext` preserves by reading every file whole in one task.
+    layout (file_name, line_no, line). Only a newline ends a line.
+
+    A large file is read by many tasks, each with some of its blocks. The lines of
+    all blocks are counted first; a line's number is its place in its block plus
+    the lines of the blocks before it.
     """
-    text = F.col("value")
-    pieces = F.split(text, "\n", -1)
-    # A final newline ends the last line; it does not start another one.
-    lines = F.when(text.endswith("\n"), F.slice(pieces, 1, F.size(pieces) - 1)).otherwise(pieces)
-    files = spark.read.text(path, wholetext=True).withColumn("file_name", F.input_file_name())
-    return (files.select("file_name", F.posexplode(lines).alias("pos", "line"))
-                 .select("file_name", (F.col("pos") + 1).cast("long").alias("line_no"), "line")
-                 .select(*[F.col(f.name).cast(f.dataType) for f in RIDE_LINE.fields]))
+    lines = spark.read.text(path, lineSep="\n").select(
+        F.col("_metadata.file_path").alias("file_name"), F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_row"), F.col("value").alias("line"))
+    blocks = lines.groupBy("file_name", "_block").agg(F.min("_row").alias("_first"), F.count("*").alias("_lines"))
+    earlier = Window.partitionBy("file_name").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    shifts = blocks.select("file_name", "_block", (
+        F.coalesce(F.sum("_lines").over(earlier), F.lit(0)) - F.col("_first") + 1).alias("_shift"))
+    # One row for each block of spark.sql.files.maxPartitionBytes: under 1 MB for each TB.
+    return lines.join(F.broadcast(shifts), ["file_name", "_block"]).select(
+        "file_name", (F.col("_row") + F.col("_shift")).alias("line_no"), "line")

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -33,6 +33,7 @@ from metrogrid.streaming.sources import stream_table
 SPEED = T.StructType([
     RIDE_EVENT["ride_id"], T.StructField("start_ts", T.TimestampType()), T.StructField("end_ts", T.TimestampType()),
     RIDE_EVENT["travel_distance"], T.StructField("avg_speed", T.DoubleType())])
+SLOT = T.StructField("slot", T.LongType())
 ALERT = T.StructType([
     T.StructField("cell_id", T.IntegerType()), T.StructField("cause", T.StringType()),
     T.StructField("alert_ts", T.TimestampType()), RIDE_EVENT["ride_id"], T.StructField("start_ts", T.TimestampType()),
@@ -145,9 +146,24 @@ def popular_places_stream(spark: SparkSession, folder: str, threshold: int = 3)
 
 # Trips in event-time order.
 
+def _slot(time: str) -> Column:
+    """The hour of a time. A ride's trips are kept in versions by the hour of their END."""
+    return F.floor(F.unix_micros(time) / F.lit(3_600_000_000))
+
+
 def _trips(rows: DataFrame, tables: keyed.BatchStore) -> None:
-    touched, events = keyed.keep_events(rows.where("ts is not null"), tables, RIDE_EVENT, "ride_id")
-    keyed.write_version(trip_speeds(events), touched, tables)
+    """An event changes the trip that ends with it and the one that ends with the
+    next event of its ride. Only the hours of these get a new version, so that an
+    id with events all the time doesn't have all its trips written again."""
+    _, events = keyed.keep_events(rows.where("ts is not null"), tables, RIDE_EVENT, "ride_id")
+    slots = events.select("ride_id", _slot("ts").alias("slot")).distinct().withColumn(
+        "next_slot", F.lead("slot").over(Window.partitionBy("ride_id").orderBy("slot")))
+    new = tables.read("events", RIDE_EVENT, own=True).select("ride_id", _slot("ts").alias("slot")).distinct()
+    touched = slots.join(new, ["ride_id", "slot"], "left_semi").select(
+        "ride_id", F.explode(F.array_compact(F.array("slot", "next_slot"))).alias("slot")).distinct()
+    tables.write(touched, "touched")
+    touched = tables.read("touched", T.StructType([RIDE_EVENT["ride_id"], SLOT]), own=True)
+    tables.write(trip_speeds(events).withColumn("slot", _slot("end_ts")).join(touched.drop("batch"), ["ride_id", "slot"], "left_semi"), "results")
 
 
 def run_trip_stream(rides: DataFrame, store: str, available_now: bool = True):
@@ -156,8 +172,8 @@ def run_trip_stream(rides: DataFrame, store: str, available_now: bool = True):
 
 
 def current_trips(spark: SparkSession, store: str) -> DataFrame:
-    """Trips and speeds as of the last batch of a trip or speed stream."""
-    return keyed.latest_results(spark, store, SPEED, "ride_id").select(*SPEED_COLUMNS)
+    """Trips and speeds as of the last batch of a trip stream."""
+    return keyed.latest_results(spark, store, T.StructType([*SPEED.fields, SLOT]), "ride_id", "slot").select(*SPEED_COLUMNS)
 
 
 def trip_speeds_stream(spark: SparkSession, folder: str) -> DataFrame:
@@ -186,27 +202,52 @@ def run_average_speed_stream(messages: DataFrame, store: str, available_now: boo
     return keyed.run_batches(messages, store, _arrival_trips, available_now)
 
 
+def current_arrival_trips(spark: SparkSession, store: str) -> DataFrame:
+    """Trips and speeds as of the last batch of a speed stream."""
+    return keyed.latest_results(spark, store, SPEED, "ride_id").select(*SPEED_COLUMNS)
+
+
 def average_ride_speed_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Trips and speeds from the topic read as a stream, in arrival order."""
     store = work_dir(spark, "speed-stream")
     run_average_speed_stream(_table_stream(spark, folder, "ride_messages", TOPIC_MESSAGE), store)
-    return current_trips(spark, store)
+    return current_arrival_trips(spark, store)
 
 
 # Accident alerts over two streams. An alert depends on the events of its cell only.
 
+CELL = T.StructType([T.StructField("cell_id", T.IntegerType())])
+# Rides on the cells of their routes, in folders by band of cells.
+ROUTE = T.StructType([CELL["cell_id"], *[RIDE_EVENT[c] for c in (*alerts.RIDE_PAYLOAD, "is_start")],
+                      T.StructField("ord", T.LongType()), T.StructField("band", T.IntegerType())])
+BANDS = 64
+
+
 def _alerts(rows: DataFrame, tables: keyed.BatchStore, grid: GridSpec) -> None:
+    """Routes are stored once, for cells that ever had an accident. Only an accident
+    in a new cell makes a batch go through earlier rides, for that cell alone; else
+    it reads the routes and accidents of the cells that its own events touch."""
     tables.write(rows.where("kind = 'ride'").select(*RIDE_COLUMNS), "rides")
     tables.write(rows.where("kind = 'accident'").select(*ACCIDENT_EVENT.fieldNames()), "accidents")
-    accidents = alerts.accident_event_cells(tables.read("accidents", ACCIDENT_EVENT), grid).where("cell_id is not null")
-    crossed = alerts.ride_route_rows(tables.read("rides", RIDE_EVENT, own=True),
-                                     alerts.cells_with_accidents(accidents), grid)
-    reported = alerts.accident_event_cells(tables.read("accidents", ACCIDENT_EVENT, own=True), grid)
-    touched = crossed.select("cell_id").union(reported.where("cell_id is not null").select("cell_id")).distinct()
-    # At most one row for each cell of the grid.
-    concerned = accidents.join(F.broadcast(touched), "cell_id", "left_semi").select(*ACCIDENT_EVENT.fieldNames())
-    found = alerts.accident_delays(tables.read("rides", RIDE_EVENT).select(*RIDE_COLUMNS), concerned, grid)
-    keyed.write_version(found, touched, tables)
+    accidents = alerts.usable_accidents(tables.read("accidents", ACCIDENT_EVENT), grid)
+    reported = alerts.usable_accidents(tables.read("accidents", ACCIDENT_EVENT, own=True), grid)
+    # Tables of cells have at most one row for each cell of the grid.
+    known = tables.read("cells", CELL).select("cell_id")
+    tables.write(alerts.cells_with_accidents(reported).join(F.broadcast(known), "cell_id", "left_anti"), "cells")
+    added = tables.read("cells", CELL, own=True).select("cell_id")
+    routes = alerts.ride_route_rows(tables.read("rides", RIDE_EVENT, own=True), tables.read("cells", CELL).select("cell_id"), grid)
+    if not added.isEmpty():
+        earlier = tables.read("rides", RIDE_EVENT).where(F.col("batch") != tables.batch)
+        routes = routes.unionByName(alerts.ride_route_rows(earlier, added, grid))
+    band = F.pmod("cell_id", F.lit(BANDS)).cast("int")
+    tables.write(routes.withColumn("band", band).repartition("band"), "routes", "band")
+
+    touched = tables.read("routes", ROUTE, own=True).select("cell_id").union(reported.select("cell_id")).distinct()
+    tables.write(touched, "touched")
+    touched = tables.read("touched", CELL, own=True).select("cell_id")
+    bands = [r[0] for r in touched.select(band).distinct().collect()]  # at most BANDS
+    routed = tables.read("routes", ROUTE).where(F.col("band").isin(bands)).join(F.broadcast(touched), "cell_id", "left_semi")
+    tables.write(alerts.alerts_in_cells(routed.drop("band", "batch"), accidents.join(F.broadcast(touched), "cell_id", "left_semi")), "results")
 
 
 def tagged_events(rides: DataFrame, accidents: DataFrame) -> DataFrame:

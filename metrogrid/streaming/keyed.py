@@ -100,11 +100,12 @@ def write_version(results: DataFrame, touched: DataFrame, tables: BatchStore) ->
     tables.write(touched, "touched")
 
 
-def latest_results(spark: SparkSession, store: str, schema: T.StructType, key: str) -> DataFrame:
-    """The latest version of every key's results."""
+def latest_results(spark: SparkSession, store: str, schema: T.StructType, *keys: str) -> DataFrame:
+    """The latest version of every key's results; a key may have several columns."""
     tables = BatchStore(spark, store)
-    latest = tables.read("touched", T.StructType([schema[key]])).groupBy(F.col(key).alias("_key")).agg(
-        F.max("batch").alias("_latest"))
-    results = tables.read("results", schema)
-    return results.join(latest, F.col(key).eqNullSafe(F.col("_key")) & (F.col("batch") == F.col("_latest")),
-                        "left_semi").select(*schema.fieldNames())
+    latest = tables.read("touched", T.StructType([schema[key] for key in keys])).groupBy(
+        *[F.col(key).alias(f"_{key}") for key in keys]).agg(F.max("batch").alias("_latest"))
+    same = F.col("batch") == F.col("_latest")
+    for key in keys:
+        same &= F.col(key).eqNullSafe(F.col(f"_{key}"))
+    return tables.read("results", schema).join(latest, same, "left_semi").select(*schema.fieldNames())

@@ -2,6 +2,10 @@
 
 import os
 
+import pytest
+from pyspark.sql import functions as F
+
+from metrogrid.plans import jobs
 from metrogrid.schemas import RIDE_LINE
 from metrogrid.sources.lines import parse_ride_lines, read_ride_files, rejected_ride_lines
 
@@ -81,3 +85,31 @@ def test_numbers_end_where_the_field_ends(spark):
     assert [r.line_no for r in parse_ride_lines(df).collect()] == [0]
     assert {r.line_no: r.reason for r in rejected_ride_lines(df).collect()} == {
         1: "bad_value", 2: "bad_value", 3: "field_count", 4: "bad_value"}
+
+
+@pytest.mark.parametrize("block", [1, 7, 40, 1000, 10**6])
+def test_one_file_is_numbered_over_many_blocks(spark, scratch_dir, block):
+    # Made-up lines: empty ones, carriage returns, letters of several bytes, a last line without newline.
+    lines = [("é" * (i % 9) + "\r" * (i % 5 == 0)) if i % 7 else "" for i in range(60 if block < 40 else 3000)] + ["end"]
+    with open(os.path.join(scratch_dir, "big.csv"), "w", newline="") as f:
+        f.write("\n".join(lines))
+    before = {k: spark.conf.get(k) for k in ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes")}
+    try:
+        for key in before:
+            spark.conf.set(key, str(block))
+        read = read_ride_files(spark, scratch_dir)
+        got = read.select("line_no", "line", F.spark_partition_id().alias("task")).collect()
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    assert [(r.line_no, r.line) for r in sorted(got, key=lambda r: r.line_no)] == list(enumerate(lines, 1))
+    assert len({r.task for r in got}) > 1 or block == 10**6
+
+
+def test_archive_lands_every_line_once(spark, scratch_dir):
+    with open(os.path.join(scratch_dir, "rides.csv"), "w", newline="") as f:
+        f.write("\n".join(LINES) + "\n")
+    jobs.load_ride_archive(spark, f"{scratch_dir}/rides.csv", f"{scratch_dir}/events", f"{scratch_dir}/rejected")
+    events, rejected = (spark.read.parquet(f"{scratch_dir}/{t}") for t in ("events", "rejected"))
+    assert sorted(r.line_no for r in events.select("line_no").union(rejected.select("line_no")).collect()) == list(range(1, len(LINES) + 1))
+    assert {r.line_no for r in events.collect()} == {2, 3, 4, 5, 18}

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from compare import diff_rows
-from helpers import ride, rides_df
+from helpers import IN_B, accident, accidents_df, ride, rides_df
 from metrogrid.operators.alerts import accident_delays
 from metrogrid.operators.popularity import popular_cells, popular_places, sliding_cell_counts
 from metrogrid.operators.trips import pair_trips, pair_trips_in_arrival_order, trip_speeds, with_speed
@@ -53,7 +53,7 @@ def test_average_speed_stream_in_any_order(spark, small, scratch_dir):
         deliver(messages, "timestamp", table, parts)
         streams.run_average_speed_stream(stream_table(spark, table, TOPIC_MESSAGE, 1), store)
     want = with_speed(pair_trips_in_arrival_order(decode_ride_messages(messages)))
-    assert diff_rows(streams.current_trips(spark, store).toPandas(), want.toPandas()) == ""
+    assert diff_rows(streams.current_arrival_trips(spark, store).toPandas(), want.toPandas()) == ""
 
 
 def test_alert_stream_with_accidents_after_all_rides(spark, small, scratch_dir):
@@ -70,6 +70,32 @@ def test_alert_stream_with_accidents_after_all_rides(spark, small, scratch_dir):
     assert diff_rows(got.toPandas(), accident_delays(events, accidents).toPandas()) == ""
 
 
+def test_late_event_rewrites_only_its_hours(spark, scratch_dir):
+    table, store = f"{scratch_dir}/rides.parquet", f"{scratch_dir}/store"
+    # One id with a trip in each of 40 hours; one more START comes late.
+    events = [ride(7, 60 * h + 10 * k, k == 0) for h in range(40) for k in (0, 1)]
+    for rows in (events, [ride(7, 60 * 20 + 5, True)], [ride(7, 60 * 30 + 20, True)]):
+        rides_df(spark, rows).coalesce(1).write.mode("append").parquet(table)
+        streams.run_trip_stream(stream_table(spark, table, RIDE_EVENT), store)
+    written = spark.read.parquet(f"{store}/results").groupBy("batch").count().collect()
+    assert {r["batch"]: r["count"] for r in written} == {0: 40, 1: 2, 2: 2}
+    everything = spark.read.schema(RIDE_EVENT).parquet(table)
+    assert diff_rows(streams.current_trips(spark, store).toPandas(), trip_speeds(everything).toPandas()) == ""
+
+
+def test_alert_stream_stores_each_route_once(spark, scratch_dir):
+    rides, reports, store = f"{scratch_dir}/rides.parquet", f"{scratch_dir}/accidents.parquet", f"{scratch_dir}/store"
+    accident_rows = [[accident(1, 0, False)], [accident(1, 50, True)], [accident(2, 5, False, place=IN_B)], []]
+    for n, reported in enumerate(accident_rows):
+        rides_df(spark, [ride(n, 10 * n + 1, True), ride(n, 10 * n + 30, False)]).coalesce(1).write.mode("append").parquet(rides)
+        accidents_df(spark, reported).coalesce(1).write.mode("append").parquet(reports)
+        streams.run_accident_alert_stream(stream_table(spark, rides, RIDE_EVENT), stream_table(spark, reports, ACCIDENT_EVENT), store)
+    routes = spark.read.parquet(f"{store}/routes")
+    assert routes.count() == routes.select("cell_id", "ride_id", "is_start").distinct().count() == 2 * 2 * len(accident_rows)
+    want = accident_delays(spark.read.schema(RIDE_EVENT).parquet(rides), spark.read.schema(ACCIDENT_EVENT).parquet(reports))
+    assert want.count() and diff_rows(streams.current_alerts(spark, store).toPandas(), want.toPandas()) == ""
+
+
 def test_ingest_keeps_late_messages_and_drops_late_copies(spark, small, scratch_dir):
     messages = read_ride_messages(spark, table_path(small, "ride_messages")).dropDuplicates(["topic", "partition", "offset"])
     table, store = f"{scratch_dir}/messages.parquet", f"{scratch_dir}/store"
