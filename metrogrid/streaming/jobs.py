@@ -10,6 +10,7 @@ what it found.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -21,7 +22,7 @@ from metrogrid.operators import alerts
 from metrogrid.operators.cleansing import ride_cleansing
 from metrogrid.operators.popularity import (WINDOW_LENGTH, WINDOW_SLIDE, check_threshold,
                                             popular_cells, ride_event_cells)
-from metrogrid.operators.trips import pair_trips_in_arrival_order, trip_speeds, with_speed
+from metrogrid.operators.trips import pair_trips_in_arrival_order, starts_without_news, trip_speeds, with_speed
 from metrogrid.schemas import (ACCIDENT_EVENT, ALERT_COLUMNS, MESSAGE_COLUMNS, RIDE_COLUMNS,
                                RIDE_EVENT, SPEED_COLUMNS, TOPIC_MESSAGE)
 from metrogrid.session import work_dir
@@ -151,19 +152,24 @@ def _slot(time: str) -> Column:
     return F.floor(F.unix_micros(time) / F.lit(3_600_000_000))
 
 
+def _touch(tables: keyed.BatchStore, events: DataFrame, neighbor: Callable[[str], Column]) -> DataFrame:
+    """Store and return the hours, by ride, of a batch's events and of their
+    `neighbor` (F.lag or F.lead) in `events`, all events of these rides."""
+    slots = events.select("ride_id", _slot("ts").alias("slot")).distinct().withColumn(
+        "beside", neighbor("slot").over(Window.partitionBy("ride_id").orderBy("slot")))
+    new = tables.read("events", RIDE_EVENT, own=True).select("ride_id", _slot("ts").alias("slot")).distinct()
+    tables.write(slots.join(new, ["ride_id", "slot"], "left_semi").select(
+        "ride_id", F.explode(F.array_compact(F.array("slot", "beside"))).alias("slot")).distinct(), "touched")
+    return tables.read("touched", T.StructType([RIDE_EVENT["ride_id"], SLOT]), own=True).drop("batch")
+
+
 def _trips(rows: DataFrame, tables: keyed.BatchStore) -> None:
     """An event changes the trip that ends with it and the one that ends with the
     next event of its ride. Only the hours of these get a new version, so that an
     id with events all the time doesn't have all its trips written again."""
     _, events = keyed.keep_events(rows.where("ts is not null"), tables, RIDE_EVENT, "ride_id")
-    slots = events.select("ride_id", _slot("ts").alias("slot")).distinct().withColumn(
-        "next_slot", F.lead("slot").over(Window.partitionBy("ride_id").orderBy("slot")))
-    new = tables.read("events", RIDE_EVENT, own=True).select("ride_id", _slot("ts").alias("slot")).distinct()
-    touched = slots.join(new, ["ride_id", "slot"], "left_semi").select(
-        "ride_id", F.explode(F.array_compact(F.array("slot", "next_slot"))).alias("slot")).distinct()
-    tables.write(touched, "touched")
-    touched = tables.read("touched", T.StructType([RIDE_EVENT["ride_id"], SLOT]), own=True)
-    tables.write(trip_speeds(events).withColumn("slot", _slot("end_ts")).join(touched.drop("batch"), ["ride_id", "slot"], "left_semi"), "results")
+    touched = _touch(tables, events, F.lead)
+    tables.write(trip_speeds(events).withColumn("slot", _slot("end_ts")).join(touched, ["ride_id", "slot"], "left_semi"), "results")
 
 
 def run_trip_stream(rides: DataFrame, store: str, available_now: bool = True):
@@ -183,6 +189,46 @@ def trip_speeds_stream(spark: SparkSession, folder: str) -> DataFrame:
     return current_trips(spark, store)
 
 
+# Rides that nothing is heard of for long. A later row may disprove an alert.
+
+CLOCK = T.StructType([RIDE_EVENT["ts"]])
+LONG_RIDE = T.StructType([
+    RIDE_EVENT["ride_id"], T.StructField("start_ts", T.TimestampType()),
+    *[RIDE_EVENT[c] for c in ("start_lon", "start_lat", "end_lon", "end_lat", "passenger_cnt")]])
+LONG_RIDE_HOURS = 2.0
+
+
+def _long_rides(rows: DataFrame, tables: keyed.BatchStore, limit_hours: float) -> None:
+    """An event decides about its own ride's START just before it, and about itself."""
+    _, events = keyed.keep_events(rows.where("ts is not null"), tables, RIDE_EVENT, "ride_id")
+    touched = _touch(tables, events, F.lag)
+    found = starts_without_news(events, round(limit_hours * 3_600_000_000)).withColumn("slot", _slot("start_ts"))
+    tables.write(found.join(touched, ["ride_id", "slot"], "left_semi"), "results")
+    tables.write(tables.read("events", RIDE_EVENT, own=True).agg(F.max("ts").alias("ts")), "clock")
+
+
+def run_long_ride_stream(rides: DataFrame, store: str, limit_hours: float = LONG_RIDE_HOURS, available_now: bool = True):
+    """Keep alerts up to date of rides whose START is followed by no event for more
+    than `limit_hours`: stranded rides, or rides whose END was lost."""
+    return keyed.run_batches(rides, store, partial(_long_rides, limit_hours=limit_hours), available_now)
+
+
+def current_long_rides(spark: SparkSession, store: str, limit_hours: float = LONG_RIDE_HOURS) -> DataFrame:
+    """The alerts that stand as of the last batch; `limit_hours` is that of the stream."""
+    last = keyed.BatchStore(spark, store).read("clock", CLOCK).agg(F.unix_micros(F.max("ts"))).first()[0]
+    found = keyed.latest_results(spark, store, T.StructType([*LONG_RIDE.fields, T.StructField("next_ts", T.TimestampType()), SLOT]),
+                                 "ride_id", "slot")
+    over = F.lit(last) - F.unix_micros("start_ts") > round(limit_hours * 3_600_000_000)
+    return found.where(F.col("next_ts").isNotNull() | over).select(*LONG_RIDE.fieldNames())
+
+
+def long_ride_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """Rides of a stream that run for over two hours without news."""
+    store = work_dir(spark, "long-ride-stream")
+    run_long_ride_stream(_table_stream(spark, folder, "ride_events", RIDE_EVENT), store)
+    return current_long_rides(spark, store)
+
+
 # Trips from the topic, in arrival order.
 
 ARRIVAL = T.StructType([RIDE_EVENT[c] for c in ("ride_id", "ts", "is_start", "travel_distance")]

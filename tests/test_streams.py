@@ -6,7 +6,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from compare import diff_rows
+from compare import diff_rows, duckdb_rows
 from helpers import IN_B, accident, accidents_df, ride, rides_df
 from metrogrid.operators.alerts import accident_delays
 from metrogrid.operators.popularity import popular_cells, popular_places, sliding_cell_counts
@@ -15,6 +15,7 @@ from metrogrid.plans import incremental, jobs
 from metrogrid.schemas import ACCIDENT_EVENT, RIDE_EVENT, TOPIC_MESSAGE
 from metrogrid.sources.messages import decode_ride_messages
 from metrogrid.sources.tables import read_accident_events, read_ride_events, read_ride_messages, table_path
+from metrogrid.sql import reference_sql
 from metrogrid.streaming import jobs as streams
 from metrogrid.streaming.sources import stream_table
 
@@ -83,6 +84,29 @@ def test_late_event_rewrites_only_its_hours(spark, scratch_dir):
     assert diff_rows(streams.current_trips(spark, store).toPandas(), trip_speeds(everything).toPandas()) == ""
 
 
+def test_long_ride_alerts_are_withdrawn(spark, scratch_dir):
+    table, store = f"{scratch_dir}/rides.parquet", f"{scratch_dir}/store"
+    alerts = []
+    for rows in ([ride(1, 0, True), ride(2, 0, True), ride(2, 60, False)],         # nothing is late yet
+                 [ride(3, 121, True), ride(1, 0, True)],                             # 1 is late; a repeated row changes nothing
+                 [ride(1, 130, False)],                                              # its END came after the limit
+                 [ride(1, 90, True), ride(4, 500, False), ride(5, None, True)]):     # news of 1 after all, and 3 is late
+        rides_df(spark, rows).coalesce(1).write.mode("append").parquet(table)
+        streams.run_long_ride_stream(stream_table(spark, table, RIDE_EVENT), store)
+        alerts.append(sorted(r.ride_id for r in streams.current_long_rides(spark, store).collect()))
+    assert alerts == [[], [1], [1], [3]]
+
+
+def test_long_ride_alerts_in_any_order(spark, small, scratch_dir):
+    events = read_ride_events(spark, table_path(small, "ride_events"))
+    table, store = f"{scratch_dir}/rides.parquet", f"{scratch_dir}/store"
+    for parts in ((3, 0), (2, 1)):
+        deliver(events, "ts", table, parts)
+        streams.run_long_ride_stream(stream_table(spark, table, RIDE_EVENT), store)
+    want = duckdb_rows(reference_sql("long_ride_alerts"), small)
+    assert diff_rows(streams.current_long_rides(spark, store).toPandas(), want) == ""
+
+
 def test_alert_stream_stores_each_route_once(spark, scratch_dir):
     rides, reports, store = f"{scratch_dir}/rides.parquet", f"{scratch_dir}/accidents.parquet", f"{scratch_dir}/store"
     accident_rows = [[accident(1, 0, False)], [accident(1, 50, True)], [accident(2, 5, False, place=IN_B)], []]
