@@ -24,6 +24,7 @@ ID_PREFIX = "urn:page:"
 MIN_SHARED_BYTES = 100
 FILE_BYTES = 256 << 20
 SPLIT_BYTES = 8 << 20
+SPLITS_PER_TASK = 16
 READ_BYTES = 1 << 20
 PIECE_BYTES = 4 << 10
 BATCH_BYTES = 8 << 20
@@ -186,5 +187,7 @@ def read_archives(spark: SparkSession, files: DataFrame, split_bytes: int = SPLI
                 if rows:
                     yield batch_of(rows)
 
-    # A key for each split deals them out over the tasks.
-    return splits.repartition("path", "start").mapInArrow(read, RECORD)
+    # Rows of splits are tiny; without a number of partitions, Spark would merge them all into one task.
+    total = splits.count()
+    tasks = max(min(total, 2 * spark.sparkContext.defaultParallelism), total // SPLITS_PER_TASK, 1)
+    return splits.repartition(tasks, "path", "start").mapInArrow(read, RECORD)

@@ -160,6 +160,14 @@ def test_archives_round_trip_over_tiny_splits(spark, scratch_dir):
         assert got["urn:page:2"].payload_digest == hashlib.sha256(b"p" * 200).hexdigest()
 
 
+def test_archives_are_read_by_many_tasks(spark, scratch_dir):
+    pages = spark.createDataFrame([(i, "u", prose(i, 60)) for i in range(200)], "page_id long, url string, html string")
+    files = warc.write_archives(pages.coalesce(1), f"{scratch_dir}/w")
+    assert files.count() == 1 and spark.conf.get("spark.sql.adaptive.enabled") == "true"
+    tasks = warc.read_archives(spark, files, 2000).groupBy(F.spark_partition_id().alias("task")).count().collect()
+    assert len(tasks) >= 4 and sum(t["count"] for t in tasks) == 200
+
+
 def test_archive_ranges_own_each_record_once():
     # Made-up archive: payloads over several reads, and members that are no records.
     chance, packed, junk = random.Random(3), b"", zlib.compressobj(wbits=31)
