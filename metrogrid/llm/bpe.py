@@ -34,10 +34,10 @@ _PRETOKEN = regex.compile(
 
 # Encodings that a worker keeps: two generations of this size each. A full one
 # replaces the older, whose words come back when they are seen again.
-MAX_CACHE_BYTES = 32 << 20
-MAX_CACHED_PAIRS = 250_000
+MAX_CACHE_BYTES = 16 << 20
+MAX_CACHED_PAIRS = 150_000
 MAX_CACHED_CHARS = 64
-GROUP_CHARS = 1_000_000
+GROUP_CHARS = 500_000
 GROUP_TOKENS = 250_000
 
 
@@ -76,6 +76,10 @@ class ByteBpe:
         self.bytes |= {i: text.encode() for text, i in self.special.items()}
         self._special = re.compile("(" + "|".join(
             re.escape(t) for t in sorted(self.special, key=len, reverse=True)) + ")") if self.special else None
+        self.forget()
+
+    def forget(self) -> None:
+        """Drop all but the vocabulary."""
         self._cache: dict[str, bytes] = {}
         self._older: dict[str, bytes] = {}
         self._cache_bytes = 0
@@ -176,7 +180,7 @@ class ByteBpe:
 
 @lru_cache(maxsize=2)
 def loaded(tokenizer_json: str) -> ByteBpe:
-    """The vocabulary, kept with the words it has encoded for later tasks of a worker."""
+    """The vocabulary, kept for later tasks of a worker."""
     return ByteBpe(tokenizer_json)
 
 
@@ -233,8 +237,13 @@ def encode_column(spark: SparkSession, text: Column, tokenizer_json: str) -> Col
     @F.arrow_udf("array<int>")
     def encode_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         bpe = loaded(vocabulary.value)
-        for batch in batches:
-            yield from encode(bpe, batch)
+        try:
+            for batch in batches:
+                yield from encode(bpe, batch)
+        finally:
+            # The worker waits for other tasks now; its memory is theirs.
+            bpe.forget()
+            pa.default_memory_pool().release_unused()
 
     return encode_texts.asNondeterministic()(text)
 
