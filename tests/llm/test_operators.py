@@ -4,6 +4,7 @@ brute force and exact round trips. All texts are made up for the tests."""
 import hashlib
 import io
 import itertools
+import math
 import os
 import random
 import re
@@ -145,6 +146,49 @@ def test_leaks_survive_replaced_words(spark, odd):
     assert [(r.doc_id, r.item_id, r.first_word, r.share) for r in found] == [(20, 1, 40, 0.9)]
 
 
+def test_no_accepted_replacement_hides_a_leak():
+    """All ways to replace a fifth of an item's words leave a seed intact."""
+    for n in range(contamination.SPAN, contamination.WINDOW + 1):
+        replaced = n - math.ceil(n * contamination.MIN_SHARE - 1e-9)
+        seeds = [{start + k for k in mask} for mask in contamination.MASKS for start in range(n - mask[-1])]
+        for lost in map(set, itertools.combinations(range(n), replaced)):
+            assert any(lost.isdisjoint(seed) for seed in seeds), (n, lost)
+
+
+def brute_leaks(docs, items):
+    """Items laid on documents at every offset."""
+    split = lambda text: re.findall(r"[^\W_]+", (text or "").lower())
+    found = {}
+    for (doc, text), (item, item_text) in itertools.product(docs, items):
+        words, wanted = split(text), split(item_text)
+        if len(wanted) < contamination.SHORTEST:
+            continue
+        size = min(len(wanted), contamination.WINDOW)
+        for at in range(-len(wanted), len(words)):
+            same = [0 <= at + i < len(words) and words[at + i] == w for i, w in enumerate(wanted)]
+            best = max(sum(same[i:i + size]) for i in range(len(same) - size + 1)) / size
+            if best == 1 or (len(wanted) >= contamination.SPAN and best >= contamination.MIN_SHARE):
+                found[doc, item] = max(found.get((doc, item), (0, 0)), (sum(same) / len(same), -at))
+    return {pair: (-at, share) for pair, (share, at) in found.items()}
+
+
+def test_leaks_equal_brute_force(spark):
+    chance = random.Random(11)
+    items = [(n, prose(100 + n, n)) for n in (1, 3, 4, 5, 7, 8, 10, 15, 20, 33)] + [(50, None), (51, "")]
+    docs = [(900, None), (901, ""), (902, prose(102, 2))]
+    for number in range(120):
+        words = chance.choice(items[:10])[1].split()
+        for at in chance.sample(range(len(words)), chance.randint(0, max(1, len(words) // 4))):
+            words[at] = "other"
+        words = words[chance.choice([0, 0, 3]):]
+        docs.append((number, " ".join([prose(number, chance.randint(0, 9)), *words, prose(number, chance.randint(0, 9))])))
+    found = contamination.find_leaks(spark.createDataFrame(docs, "doc_id long, text string"),
+                                     spark.createDataFrame(items, "item_id long, text string")).collect()
+    expected = brute_leaks(docs, items)
+    assert {(r.doc_id, r.item_id): (r.first_word, pytest.approx(r.share)) for r in found} == expected
+    assert len(found) == len(expected) > 60 and {item for _, item in expected} == {4, 5, 7, 8, 10, 15, 20, 33}
+
+
 def test_archives_round_trip_over_tiny_splits(spark, scratch_dir):
     # A payload that itself holds gzip magic bytes must not start a record.
     pages = [(1, "http://a.example/\r\nX: y", "p" * 200), (2, None, "p" * 200), (3, "u", "short"), (4, "u", "short"),
