@@ -3,8 +3,9 @@
 The hashes below the threshold are the same share of every document, whatever
 its length, so sketches can be merged by union, and the overlap of two sketches
 estimates both likeness and how far a small document is contained in a large
-one. The smallest hash is always kept, so that no text with words has an empty
-sketch.
+one. Short texts have too few such hashes to tell much, so that the LEAST_KEPT
+lowest are kept of every text. Two sketches are compared up to the hash to which
+both are complete; texts of fewer than LEAST_KEPT shingles are compared exactly.
 """
 
 from __future__ import annotations
@@ -16,31 +17,51 @@ from metrogrid.llm.checkpoints import saved
 
 SHINGLE_WORDS = 5
 KEPT_SHARE = 1 / 8
+LEAST_KEPT = 64
+
+
+def _threshold(kept_share: float) -> int:
+    return int(-2**63 + kept_share * 2**64)
 
 
 def with_sketch(rows: DataFrame, text: Column, name: str, kept_share: float = KEPT_SHARE) -> DataFrame:
     """`rows` with the sorted sketch of `text` in column `name`; null counts as
     empty. A text of fewer than SHINGLE_WORDS words has one shingle of them all."""
-    limit = int(-2**63 + kept_share * 2**64)
+    limit = _threshold(kept_share)
     words = F.filter(F.split(F.lower(F.coalesce(text, F.lit(""))), r"\s+"), lambda w: w != "")
     split = rows.withColumn("_words", F.transform(words, lambda w: F.xxhash64(w)))
     # Shifted copies side by side give all runs of words in one pass.
     n = F.greatest(F.size("_words") - (SHINGLE_WORDS - 1), F.lit(1))
     runs = F.arrays_zip(*[F.slice("_words", F.lit(k + 1), n).alias(f"w{k}") for k in range(SHINGLE_WORDS)])
     hashes = F.sort_array(F.array_distinct(F.transform(runs, lambda run: F.xxhash64(run))))
-    return split.withColumn(name, F.filter(hashes, lambda h, i: (h < limit) | (i == 0))).drop("_words")
+    return split.withColumn(name, F.filter(hashes, lambda h, i: (h < limit) | (i < LEAST_KEPT))).drop("_words")
+
+
+def _comparable(a: Column, b: Column, kept_share: float) -> tuple[Column, Column]:
+    """The hashes of both sketches up to the one to which both are complete."""
+    def complete_to(sketch: Column) -> Column:
+        highest = F.get(sketch, F.size(sketch) - 1)
+        return F.when(F.size(sketch) < LEAST_KEPT, F.lit(2**63 - 1)).otherwise(
+            F.greatest(highest, F.lit(_threshold(kept_share) - 1)))
+
+    end = F.least(complete_to(a), complete_to(b))
+    return F.filter(a, lambda h: h <= end), F.filter(b, lambda h: h <= end)
 
 
-def likeness(a: Column, b: Column) -> Column:
+def likeness(a: Column, b: Column, kept_share: float = KEPT_SHARE) -> Column:
     """Estimated Jaccard similarity of two documents from their sketches; 1 for two
     without words."""
-    common = F.size(F.array_intersect(a, b))
-    return F.when(F.size(a) + F.size(b) == 0, 1.0).otherwise(common / (F.size(a) + F.size(b) - common))
+    low_a, low_b = _comparable(a, b, kept_share)
+    common = F.size(F.array_intersect(low_a, low_b))
+    return F.when(F.size(a) + F.size(b) == 0, 1.0).otherwise(common / (F.size(low_a) + F.size(low_b) - common))
 
 
-def containment(a: Column, b: Column) -> Column:
-    """Estimated share of document `a` that is also in `b`; 1 for one without words."""
-    return F.when(F.size(a) == 0, 1.0).otherwise(F.size(F.array_intersect(a, b)) / F.size(a))
+def containment(a: Column, b: Column, kept_share: float = KEPT_SHARE) -> Column:
+    """Estimated share of document `a` that is also in `b`; 1 for one without words,
+    null if `a` has no hash that a sketch of `b` would hold."""
+    low_a, low_b = _comparable(a, b, kept_share)
+    return F.when(F.size(a) == 0, 1.0).when(
+        F.size(low_a) > 0, F.size(F.array_intersect(low_a, low_b)) / F.size(low_a))
 
 
 def printed(sketch: Column) -> Column:
