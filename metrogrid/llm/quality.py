@@ -3,7 +3,8 @@
 A classifier gives evidence for each document. Sites add to it: the rate of a
 host is shrunk toward the rate of all documents, that of a path on the host
 toward the host's, the more the fewer documents it has (hierarchical empirical
-Bayes). How strongly to shrink follows from how much sites differ.
+Bayes). How strongly to shrink follows from how much sites differ. A document's
+own score doesn't count for its site, so that no evidence is used twice.
 """
 
 from __future__ import annotations
@@ -20,7 +21,8 @@ FEATURES = 1 << 17
 # Labelled documents learned from, about; chosen by a hash of their id.
 SAMPLE_DOCS = 10_000
 TARGETS = ("poor", "toxic")
-SITE_WEIGHT = 0.5
+# Pseudo-documents of prior evidence where sites don't differ.
+MOST_PRIOR = 10_000.0
 
 
 def _parts(text: Column) -> Column:
@@ -68,13 +70,16 @@ def _logit(p: Column) -> Column:
 
 def _strength(groups: DataFrame, target: str, toward: Column) -> float:
     """Pseudo-documents of prior evidence, by the method of moments: many if
-    groups differ no more than their size explains."""
-    rate, n = F.col(target) / F.col("n"), F.col("n")
+    groups differ no more than the scores within a group do."""
+    n, total = F.col("n"), F.col(target)
     row = groups.agg(
-        F.sum(n * (rate - toward) ** 2).alias("spread"), F.sum(toward * (1 - toward)).alias("noise"),
-        F.sum(n * toward * (1 - toward)).alias("scale")).first()
-    between = ((row["spread"] or 0) - (row["noise"] or 0)) / max(row["scale"] or 0, 1e-9)
-    return min(1e4, max(1.0, 1 / max(between, 1e-9) - 1))
+        F.count("*").alias("groups"), F.sum("n").alias("n"), F.sum(n * (total / n - toward) ** 2).alias("spread"),
+        F.sum(F.col(f"{target}_squares") - total ** 2 / n).alias("within")).first()
+    if not row["n"] or row["n"] == row["groups"]:
+        return MOST_PRIOR
+    within = max(row["within"], 0.0) / (row["n"] - row["groups"])
+    between = (row["spread"] - row["groups"] * within) / row["n"]
+    return min(MOST_PRIOR, max(1.0, within / max(between, 1e-12)))
 
 
 def score(docs: DataFrame, models: dict[str, LogisticRegressionModel], host: Column, path: Column,
@@ -93,23 +98,29 @@ def score(docs: DataFrame, models: dict[str, LogisticRegressionModel], host: Col
     rows = saved(rows.select(key, "_host", "_path", *[
         (vector_to_array(f"_{t}")[1] if t in models else F.lit(0.0)).alias(f"{t}_text") for t in TARGETS]))
 
-    sums = [F.sum(f"{t}_text").alias(t) for t in TARGETS]
+    return with_sites(rows, key)
+
+
+def with_sites(rows: DataFrame, key: str) -> DataFrame:
+    """Classifier scores `poor_text` and `toxic_text` combined with the scores of the
+    other documents on the same `_host` and `_path`."""
+    sums = [F.sum(f"{t}_text").alias(t) for t in TARGETS] + [F.sum(F.col(f"{t}_text") ** 2).alias(f"{t}_squares") for t in TARGETS]
     paths = saved(rows.groupBy("_host", "_path").agg(F.count("*").alias("n"), *sums))
-    hosts = paths.groupBy("_host").agg(F.sum("n").alias("n"), *[F.sum(t).alias(t) for t in TARGETS])
+    hosts = paths.groupBy("_host").agg(F.sum("n").alias("n"), *[
+        F.sum(name).alias(name) for t in TARGETS for name in (t, f"{t}_squares")])
     total = hosts.agg(F.sum("n"), *[F.sum(t) for t in TARGETS]).first()
     rates = {t: (total[i + 1] or 0.0) / (total[0] or 1) for i, t in enumerate(TARGETS)}
-
-    def shrunk(groups: DataFrame, target: str, toward: Column) -> Column:
-        k = _strength(groups, target, toward)
-        return (F.col(target) + k * toward) / (F.col("n") + k)
-
-    hosts = hosts.select("_host", *[shrunk(hosts, t, F.lit(rates[t])).alias(f"{t}_host") for t in TARGETS])
-    paths = paths.join(hosts, "_host")
-    sites = paths.select("_host", "_path", *[shrunk(paths, t, F.col(f"{t}_host")).alias(f"{t}_site") for t in TARGETS])
+    paths = paths.join(hosts.select("_host", F.col("n").alias("host_n"), *[
+        F.col(t).alias(f"host_{t}") for t in TARGETS]), "_host")
 
     def combined(target: str) -> Column:
-        site = _logit(F.col(f"{target}_site")) - _logit(F.lit(rates[target]))
-        return 1 / (1 + F.exp(-_logit(F.col(f"{target}_text")) - SITE_WEIGHT * site))
-
-    return rows.join(sites, ["_host", "_path"]).select(
+        k_host = _strength(hosts, target, F.lit(rates[target]))
+        host_rate = lambda own, n: (F.col(f"host_{target}") - own + k_host * rates[target]) / (F.col("host_n") - n + k_host)
+        k_path = _strength(paths, target, host_rate(F.lit(0.0), 0))
+        own = F.col(f"{target}_text")
+        site_rate = (F.col(target) - own + k_path * host_rate(own, 1)) / (F.col("n") - 1 + k_path)
+        site = _logit(site_rate) - _logit(F.lit(rates[target]))
+        return 1 / (1 + F.exp(-_logit(own) - site))
+
+    return rows.join(paths, ["_host", "_path"]).select(
         key, *[combined(t).alias(t) for t in TARGETS], *[f"{t}_text" for t in TARGETS])

@@ -323,6 +323,29 @@ def test_fingerprints_and_edits(spark, odd):
     assert by[1].edited_text == ""
 
 
+def true_shingles(text):
+    words = text.lower().split()
+    return {tuple(words[i:i + fingerprints.SHINGLE_WORDS]) for i in range(max(1, len(words) - fingerprints.SHINGLE_WORDS + 1))}
+
+
+def test_likeness_and_containment_against_whole_sets(spark):
+    """Exact for short texts, close for long ones, also between very unequal ones."""
+    pairs = []
+    for number, (n, kept) in enumerate(itertools.product((6, 20, 60, 150, 600, 3000), (0.1, 0.5, 0.9))):
+        text = prose(number, n)
+        start = " ".join(text.split()[:max(1, int(n * kept))])
+        pairs += [(text, start + " " + prose(999 - number, n // 4)), (start, text)]
+    rows = spark.createDataFrame([(i, *pair) for i, pair in enumerate(pairs)], "id long, a string, b string")
+    both = fingerprints.with_sketch(fingerprints.with_sketch(rows, F.col("a"), "_a"), F.col("b"), "_b")
+    found = both.select("a", "b", fingerprints.likeness(F.col("_a"), F.col("_b")).alias("likeness"),
+                        fingerprints.containment(F.col("_a"), F.col("_b")).alias("containment")).collect()
+    for row in found:
+        a, b = true_shingles(row.a), true_shingles(row.b)
+        allowed = 1e-9 if max(len(a), len(b)) < fingerprints.LEAST_KEPT else 0.2
+        assert abs(row.likeness - len(a & b) / len(a | b)) <= allowed
+        assert row.containment is None or abs(row.containment - len(a & b) / len(a)) <= allowed
+
+
 def test_licences(spark, odd):
     docs = odd.select("doc_id", "text").union(spark.createDataFrame(
         [(50, "x Licensed under the Apache License, Version 2.0. All rights reserved."), (51, "the apache license")], "doc_id long, text string"))
@@ -372,3 +395,31 @@ def test_quality_finds_marked_words(spark, odd):
     scores = {r.doc_id: r.toxic for r in quality.score(docs, models, F.col("source"), F.col("lang")).collect()}
     assert all((scores[i] >= 0.5) == (i % 4 == 0) for i in range(150, 200))
     assert quality.score(odd, models, F.col("source"), F.col("lang")).count() == 10
+
+
+def test_sites_count_by_their_other_documents(spark):
+    """A document alone on its site keeps its own score, few neighbours move it a little, many a lot."""
+    sites = {"bad": (300, 0.9), "few": (3, 0.9), "good": (300, 0.05), "mixed": (300, 0.3)}
+    rows = [(f"{site} {i}", site, "p", score, 0.0) for site, (n, score) in sites.items() for i in range(n)]
+    rows += [(f"{site} own", site, "p", 0.5, 0.0) for site in (*sites, "alone")]
+    scored = spark.createDataFrame(rows, "id string, _host string, _path string, poor_text double, toxic_text double")
+    poor = {r.id: r.poor for r in quality.with_sites(scored, "id").collect()}
+    assert len(poor) == len(rows)
+    assert poor["alone own"] == pytest.approx(0.5)
+    assert poor["good own"] < poor["mixed own"] < 0.5 < poor["few own"] < poor["bad own"] - 0.02
+
+
+def test_sites_improve_unsure_scores(spark):
+    """Sites differ in their share of poor documents; the text tells little about each."""
+    chance, rows, poor = random.Random(3), [], {}
+    for site in range(60):
+        share = chance.betavariate(0.6, 0.9)
+        for number in range(chance.choice([1, 2, 5, 60])):
+            key = site * 1000 + number
+            poor[key] = chance.random() < share
+            evidence = chance.gauss(0.8 if poor[key] else -0.8, 1.2)
+            rows.append((key, str(site), "", 1 / (1 + math.exp(-evidence)), 0.0))
+    scored = spark.createDataFrame(rows, "id long, _host string, _path string, poor_text double, toxic_text double")
+    found = quality.with_sites(scored, "id").collect()
+    loss = lambda name: -sum(math.log(r[name] if poor[r.id] else 1 - r[name]) for r in found) / len(found)
+    assert loss("poor") < loss("poor_text") - 0.01
