@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from metrogrid.operators import alerts, cleansing, popularity, quality, routes, trips
+from metrogrid.operators import alerts, backlog, cleansing, popularity, quality, routes, trips
 from metrogrid.sources import lines as line_source
 from metrogrid.sources import messages as message_source
 from metrogrid.sources.tables import (read_accident_events, read_ride_events, read_ride_lines,
@@ -162,6 +162,10 @@ def alerted_trip_speeds(spark: SparkSession, folder: str) -> DataFrame:
     return alerts.alerted_trip_speeds(_routed_rides(spark, folder), _accidents(spark, folder))
 
 
+def open_ride_backlog(spark: SparkSession, folder: str) -> DataFrame:
+    return backlog.open_ride_backlog(_routed_rides(spark, folder))
+
+
 def write_result(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Store a job's result as a Parquet table."""
     df.write.mode(mode).parquet(path)
