@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from metrogrid.operators import alerts, backlog, cleansing, popularity, quality, routes, stands, trips
+from metrogrid.operators import alerts, backlog, cleansing, hotspots, popularity, quality, routes, stands, trips
 from metrogrid.sources import lines as line_source
 from metrogrid.sources import messages as message_source
 from metrogrid.sources.tables import (read_accident_events, read_ride_events, read_ride_lines,
@@ -170,6 +170,10 @@ def taxi_stand_sites(spark: SparkSession, folder: str, sites: int = 50) -> DataF
     return stands.taxi_stand_sites(_rides(spark, folder), sites)
 
 
+def pickup_hotspots(spark: SparkSession, folder: str) -> DataFrame:
+    return hotspots.pickup_hotspots(_rides(spark, folder))
+
+
 def write_result(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Store a job's result as a Parquet table."""
     df.write.mode(mode).parquet(path)
