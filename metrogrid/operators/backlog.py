@@ -8,7 +8,8 @@ state is and how much of it is stale.
 What is open at the end of an hour follows from the last event of each ride (or
 ride and cell) in the hour. Rows are therefore combined by hour before anything
 is put in order: no ride has more rows to sort than the data has hours. Each
-change then counts once, in its hour, and running sums give the totals.
+change then counts once, in its hour, and running sums give the totals. Only ride
+events are shuffled, never their many cells.
 """
 
 from __future__ import annotations
@@ -16,11 +17,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from metrogrid.functions.events import ride_ord, ts_us
+from metrogrid.functions.events import N_RANKS, ride_ord, ts_us
 from metrogrid.functions.geo import CITY_GRID, GridSpec, ride_in_box
-from metrogrid.operators.routes import with_route_cells
+from metrogrid.operators.routes import gather_rides, with_route_cells
 
 HOUR_US = 3_600_000_000
+NEVER = 2**63 - 1
 
 
 def _latest(condition: Column) -> Column:
@@ -54,14 +56,23 @@ def open_ride_backlog(events: DataFrame, grid: GridSpec = CITY_GRID) -> DataFram
     rides = ride_hours.withColumn("_open", known).select(
         "hour", F.coalesce(F.col("_open") - F.coalesce(before, F.lit(0)), F.lit(0)).alias("open_rides"))
 
-    cell_hours = with_route_cells(timed.where(inside), grid).groupBy("ride_id", "cell_id", "hour").agg(
-        _latest(F.col("is_start")).alias("cell_start"), _latest(~F.col("is_start")).alias("cell_end"))
-    by_cell = Window.partitionBy("ride_id", "cell_id").orderBy("hour")
+    # The hour from which the cells of a START are stale if they are still held: that
+    # of the ride's next END. It never decreases from one START of a ride to the next.
+    route = ["start_lon", "start_lat", "end_lon", "end_lat"]
+    used = timed.where(inside)
+    stale_from = F.when(F.col("end") > F.col("ord"), F.col("hour")).otherwise(F.coalesce("next_end_hour", F.lit(NEVER)))
+    starts = used.where("is_start").join(ride_hours.select("ride_id", "hour", "end", "next_end_hour"), ["ride_id", "hour"]).select(
+        "ride_id", "ord", *route, stale_from.alias("stale_from"))
+    ends = used.where("not is_start").select("ride_id", "ord", *route, F.lit(None).cast("long").alias("stale_from"))
+    crossed = with_route_cells(gather_rides(starts.unionByName(ends), grid), grid)
+    pair = ["ride_id", "first_col", "cell_id"]
+    is_start = F.col("stale_from").isNotNull()
+    cell_hours = crossed.groupBy(*pair, F.floor(F.col("ord") / F.lit(N_RANKS * HOUR_US)).alias("hour")).agg(
+        _latest(is_start).alias("cell_start"), _latest(~is_start).alias("cell_end"), F.max("stale_from").alias("stale_from"))
+    by_cell = Window.partitionBy(*pair).orderBy("hour")
     held = cell_hours.withColumn("until", F.lead("hour").over(by_cell)).where(
         F.col("cell_start") > F.coalesce("cell_end", F.lit(-2**63)))
-    stale_from = F.when(F.col("end") > F.col("cell_start"), F.col("hour")).otherwise(F.col("next_end_hour"))
-    held = held.join(ride_hours, ["ride_id", "hour"]).withColumn("stale_from", stale_from)
-    is_stale = F.coalesce(F.col("stale_from") < F.coalesce("until", F.lit(2**63 - 1)), F.lit(False)).cast("int")
+    is_stale = (F.col("stale_from") < F.coalesce("until", F.lit(NEVER))).cast("int")
     change = lambda hour, held, stale: F.struct(hour.alias("hour"), held.alias("held_cells"), stale.alias("stale_cells"))
     cells = held.select(F.inline(F.array(
         change(F.col("hour"), F.lit(1), F.lit(0)),

@@ -51,3 +51,11 @@ def test_projection_is_pruned(spark, folder):
     text = plan_text(jobs.sliding_cell_counts(spark, folder))
     schemas = [line for line in text.splitlines() if "ReadSchema" in line]
     assert schemas and "passenger_cnt" not in schemas[0] and "travel_distance" not in schemas[0]
+
+
+@pytest.mark.parametrize("name", ["open_ride_backlog"])
+def test_rides_are_not_shuffled_by_cell(spark, folder, name):
+    # A ride has dozens of cells, so this would take many times the input on disk.
+    text = plan_text(getattr(jobs, name)(spark, folder))
+    assert "Scan parquet" in text and "Scan ExistingRDD" not in text
+    assert not [line for line in text.splitlines() if "hashpartitioning(" in line and "cell_id" in line and "ride_id" in line]

@@ -1,13 +1,16 @@
 """Route cells: hand-made segments and an exact brute force on random ones."""
 
 import random
+from datetime import datetime
 from fractions import Fraction
 
 import pytest
+from pyspark.sql import functions as F
 
-from metrogrid.operators.routes import ride_route_cells
+from metrogrid.functions.events import ride_fields_of_ord, ride_ord
+from metrogrid.operators.routes import gather_rides, ride_route_cells, with_route_cells, with_stripes
 
-from helpers import T0, rides_df
+from helpers import IN_A, IN_B, T0, ride, rides_df
 
 SIDE, COLS = 2000, 300
 
@@ -81,3 +84,21 @@ def test_random_routes_match_brute_force(spark):
         got.setdefault(r.ride_id, []).append(r.cell_id)
     for i, (a, b) in enumerate(cases):
         assert sorted(got[i]) == brute_force_cells(a, b), (a, b)
+
+
+def test_gathered_rides_keep_their_cells(spark):
+    places = [(-74.29, 40.46), (-73.71, 40.94), IN_A, IN_B, (-73.70, 40.95)]
+    rows = [ride(7 if n % 2 else n, n, n % 3 == 0, start=places[n % 5], end=places[n // 5 % 5]) for n in range(60)]
+    rides = rides_df(spark, rows).select("ride_id", "ts", "start_lon", "start_lat", "end_lon", "end_lat")
+    want = sorted(map(tuple, with_route_cells(rides).collect()))
+    for given in (rides, with_stripes(rides, 50)):
+        gathered = gather_rides(given, busy_events=20)
+        assert sorted(map(tuple, with_route_cells(gathered).drop("first_col", "last_col").select(*rides.columns, "cell_id").collect())) == want
+        parts = {r[0]: r[1] for r in gathered.groupBy("ride_id").agg(F.countDistinct("first_col")).collect()}
+        assert parts[7] == 59 and max(n for ride_id, n in parts.items() if ride_id != 7) <= 6
+
+
+def test_order_values_before_1970(spark):
+    rows = rides_df(spark, [(1, datetime(1969, 12, 31, 23, 59, 59, 7), kind, *IN_A, *IN_B, 1, None) for kind in (True, False)])
+    fields = ride_fields_of_ord(ride_ord())
+    assert rows.where((fields["is_start"] == F.col("is_start")) & (fields["ts"] == F.col("ts"))).count() == 2
