@@ -22,6 +22,7 @@ from metrogrid.operators import alerts
 from metrogrid.operators.cleansing import ride_cleansing
 from metrogrid.operators.popularity import (WINDOW_LENGTH, WINDOW_SLIDE, check_threshold,
                                             popular_cells, ride_event_cells)
+from metrogrid.operators.routes import with_route_cells, with_stripes
 from metrogrid.operators.trips import pair_trips_in_arrival_order, starts_without_news, trip_speeds, with_speed
 from metrogrid.schemas import (ACCIDENT_EVENT, ALERT_COLUMNS, MESSAGE_COLUMNS, RIDE_COLUMNS,
                                RIDE_EVENT, SPEED_COLUMNS, TOPIC_MESSAGE)
@@ -263,37 +264,30 @@ def average_ride_speed_stream(spark: SparkSession, folder: str) -> DataFrame:
 # Accident alerts over two streams. An alert depends on the events of its cell only.
 
 CELL = T.StructType([T.StructField("cell_id", T.IntegerType())])
-# Rides on the cells of their routes, in folders by band of cells.
-ROUTE = T.StructType([CELL["cell_id"], *[RIDE_EVENT[c] for c in (*alerts.RIDE_PAYLOAD, "is_start")],
-                      T.StructField("ord", T.LongType()), T.StructField("band", T.IntegerType())])
-BANDS = 64
+# Ride events by the stripes of the grid that their routes cross, a folder for each.
+STRIPE = 50
+ROUTE = T.StructType([*[RIDE_EVENT[c] for c in ("ride_id", *alerts.ROUTE)],
+                      *[T.StructField(c, T.LongType()) for c in ("ord", "first_col", "last_col")]])
 
 
 def _alerts(rows: DataFrame, tables: keyed.BatchStore, grid: GridSpec) -> None:
-    """Routes are stored once, for cells that ever had an accident. Only an accident
-    in a new cell makes a batch go through earlier rides, for that cell alone; else
-    it reads the routes and accidents of the cells that its own events touch."""
-    tables.write(rows.where("kind = 'ride'").select(*RIDE_COLUMNS), "rides")
+    """A ride event is stored once for each stripe that it crosses, not for each of its
+    cells. A batch reads the stripes, and expands routes on the cells, that its own
+    events touch and that ever had an accident."""
+    rides = alerts.usable_rides(rows.where("kind = 'ride'").select(*RIDE_COLUMNS), grid)
+    tables.write(with_stripes(rides, STRIPE, grid), "routes", "first_col")
     tables.write(rows.where("kind = 'accident'").select(*ACCIDENT_EVENT.fieldNames()), "accidents")
     accidents = alerts.usable_accidents(tables.read("accidents", ACCIDENT_EVENT), grid)
     reported = alerts.usable_accidents(tables.read("accidents", ACCIDENT_EVENT, own=True), grid)
     # Tables of cells have at most one row for each cell of the grid.
-    known = tables.read("cells", CELL).select("cell_id")
-    tables.write(alerts.cells_with_accidents(reported).join(F.broadcast(known), "cell_id", "left_anti"), "cells")
-    added = tables.read("cells", CELL, own=True).select("cell_id")
-    routes = alerts.ride_route_rows(tables.read("rides", RIDE_EVENT, own=True), tables.read("cells", CELL).select("cell_id"), grid)
-    if not added.isEmpty():
-        earlier = tables.read("rides", RIDE_EVENT).where(F.col("batch") != tables.batch)
-        routes = routes.unionByName(alerts.ride_route_rows(earlier, added, grid))
-    band = F.pmod("cell_id", F.lit(BANDS)).cast("int")
-    tables.write(routes.withColumn("band", band).repartition("band"), "routes", "band")
-
-    touched = tables.read("routes", ROUTE, own=True).select("cell_id").union(reported.select("cell_id")).distinct()
-    tables.write(touched, "touched")
+    crossed = with_route_cells(tables.read("routes", ROUTE, own=True), grid).join(
+        F.broadcast(alerts.cells_with_accidents(accidents)), "cell_id", "left_semi")
+    tables.write(crossed.select("cell_id").union(reported.select("cell_id")).distinct(), "touched")
     touched = tables.read("touched", CELL, own=True).select("cell_id")
-    bands = [r[0] for r in touched.select(band).distinct().collect()]  # at most BANDS
-    routed = tables.read("routes", ROUTE).where(F.col("band").isin(bands)).join(F.broadcast(touched), "cell_id", "left_semi")
-    tables.write(alerts.alerts_in_cells(routed.drop("band", "batch"), accidents.join(F.broadcast(touched), "cell_id", "left_semi")), "results")
+    stripe = F.floor(F.col("cell_id") % grid.n_cols / STRIPE) * STRIPE
+    stripes = [r[0] for r in touched.select(stripe).distinct().collect()]  # a few for the whole grid
+    routes = tables.read("routes", ROUTE).where(F.col("first_col").isin(stripes)).drop("batch")
+    tables.write(alerts.alerts_in_cells(routes, accidents.join(F.broadcast(touched), "cell_id", "left_semi"), grid), "results")
 
 
 def tagged_events(rides: DataFrame, accidents: DataFrame) -> DataFrame:

@@ -115,7 +115,7 @@ def test_alert_stream_stores_each_route_once(spark, scratch_dir):
         accidents_df(spark, reported).coalesce(1).write.mode("append").parquet(reports)
         streams.run_accident_alert_stream(stream_table(spark, rides, RIDE_EVENT), stream_table(spark, reports, ACCIDENT_EVENT), store)
     routes = spark.read.parquet(f"{store}/routes")
-    assert routes.count() == routes.select("cell_id", "ride_id", "is_start").distinct().count() == 2 * 2 * len(accident_rows)
+    assert routes.count() == routes.select("ride_id", "ord").distinct().count() == 2 * len(accident_rows)
     want = accident_delays(spark.read.schema(RIDE_EVENT).parquet(rides), spark.read.schema(ACCIDENT_EVENT).parquet(reports))
     assert want.count() and diff_rows(streams.current_alerts(spark, store).toPandas(), want.toPandas()) == ""
 
