@@ -305,7 +305,7 @@ def run_accident_alert_stream(rides: DataFrame, accidents: DataFrame, store: str
 
 def current_alerts(spark: SparkSession, store: str) -> DataFrame:
     """Alerts as of the last batch of an alert stream."""
-    return keyed.latest_results(spark, store, ALERT, "cell_id").select(*ALERT_COLUMNS)
+    return keyed.latest_results(spark, store, ALERT, "cell_id", few_keys=True).select(*ALERT_COLUMNS)
 
 
 def accident_delays_stream(spark: SparkSession, folder: str) -> DataFrame:

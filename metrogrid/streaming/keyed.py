@@ -100,11 +100,13 @@ def write_version(results: DataFrame, touched: DataFrame, tables: BatchStore) ->
     tables.write(touched, "touched")
 
 
-def latest_results(spark: SparkSession, store: str, schema: T.StructType, *keys: str) -> DataFrame:
-    """The latest version of every key's results; a key may have several columns."""
+def latest_results(spark: SparkSession, store: str, schema: T.StructType, *keys: str, few_keys: bool = False) -> DataFrame:
+    """The latest version of every key's results; a key may have several columns.
+    With `few_keys`, such as the cells of a grid, results are read without a shuffle."""
     tables = BatchStore(spark, store)
     latest = tables.read("touched", T.StructType([schema[key] for key in keys])).groupBy(
         *[F.col(key).alias(f"_{key}") for key in keys]).agg(F.max("batch").alias("_latest"))
+    latest = F.broadcast(latest) if few_keys else latest
     same = F.col("batch") == F.col("_latest")
     for key in keys:
         same &= F.col(key).eqNullSafe(F.col(f"_{key}"))
