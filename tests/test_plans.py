@@ -53,7 +53,8 @@ def test_projection_is_pruned(spark, folder):
     assert schemas and "passenger_cnt" not in schemas[0] and "travel_distance" not in schemas[0]
 
 
-@pytest.mark.parametrize("name", ["alerts_on_ride_start", "accident_delays", "alerted_trip_speeds", "open_ride_backlog"])
+@pytest.mark.parametrize("name", ["alerts_on_ride_start", "alerts_on_accident_open", "accident_delays",
+                                  "alerted_trip_speeds", "open_ride_backlog"])
 def test_rides_are_not_shuffled_by_cell(spark, folder, name):
     # A ride has dozens of cells, so this would take many times the input on disk.
     text = plan_text(getattr(jobs, name)(spark, folder))
