@@ -44,7 +44,8 @@ NAME = SHAPES  # the shape of all names: it says nothing about their label
 EDGE_PART = 5
 BP_STEPS = 8
 MIN_PROBABILITY = 0.9
-SAMPLE_DOCS = 20_000
+# A task hands on its counts when it has so many, to keep them small in memory.
+MAX_COUNTS = 100_000
 # A word is ordinary if it stands in this share of the documents, and in so many.
 ORDINARY_SHARE = 0.001
 ORDINARY_DOCS = 5
@@ -219,17 +220,19 @@ class PersonalDataModel:
         return [sorted(spans, key=lambda s: (s[0], s[2], s[1])) for spans in out]
 
 
-def learn(docs: DataFrame, text: str = "text", key: str = "doc_id", sample_docs: int = SAMPLE_DOCS) -> PersonalDataModel:
-    """Fit the potentials piecewise on the patterns' own labels in about
-    `sample_docs` documents, chosen by a hash of `key`, and find the ordinary
-    words of these. Names are left out of the fit, as no pattern can label them."""
+def learn(docs: DataFrame, text: str = "text") -> PersonalDataModel:
+    """Fit the potentials piecewise on the patterns' own labels in all documents, and
+    find the ordinary words of these. Names are left out of the fit, as no pattern
+    can label them."""
     total = docs.count()
-    share = min(1.0, sample_docs / max(1, total))
-    sample = docs.where(F.pmod(F.xxhash64(F.col(key)), F.lit(1_000_003)) / 1_000_003 < share).select(text)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found: dict[tuple[str, int, int], int] = defaultdict(int)
-        words: dict[str, int] = defaultdict(int)
+
+        def counted() -> pa.RecordBatch:
+            columns = zip(*[(*k, n) for k, n in found.items()] or [("shape", 0, OTHER, 0)])
+            return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["what", "a", "b", "n"])
+
         for batch in batches:
             for value in batch.column(0):
                 content, nodes = value.as_py() or "", Nodes()
@@ -237,21 +240,22 @@ def learn(docs: DataFrame, text: str = "text", key: str = "doc_id", sample_docs:
                 nodes.add(0, content, spans, failed)
                 for word in {w.strip(_EDGES) for w in set(content.lower().split())}:
                     if EDGE_PART <= len(word) <= MAX_NAME:
-                        words[word] += 1
+                        found["word " + word, 0, 0] += 1
                 for pair in zip(nodes.shape, nodes.label):
                     found["shape", *pair] += 1
                 for what, links in (("chain", nodes.chain), ("skip", nodes.skip)):
                     for a, b in links:
                         found[what, nodes.label[a], nodes.label[b]] += 1
-        rows = [(*k, n) for k, n in found.items()] + [(f"word {w}", 0, 0, n) for w, n in words.items()]
-        rows = rows or [("shape", 0, OTHER, 0)]
-        yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], ["what", "a", "b", "n"])
+                if len(found) >= MAX_COUNTS:
+                    yield counted()
+                    found.clear()
+        yield counted()
 
     tables = {"shape": np.zeros((SHAPES, LABELS)), "chain": np.zeros((LABELS, LABELS)), "skip": np.zeros((LABELS, LABELS))}
-    ordinary, least = set(), max(ORDINARY_DOCS, ORDINARY_SHARE * share * total)
+    ordinary, least = set(), max(ORDINARY_DOCS, ORDINARY_SHARE * total)
     # At most (SHAPES + 2 * LABELS) * LABELS rows, and the ordinary words: at most
     # 1 / ORDINARY_SHARE times the words of an average document.
-    for row in sample.mapInArrow(count, "what string, a long, b long, n long").groupBy("what", "a", "b").agg(
+    for row in docs.select(text).mapInArrow(count, "what string, a long, b long, n long").groupBy("what", "a", "b").agg(
             F.sum("n").alias("n")).where(~F.col("what").startswith("word ") | (F.col("n") >= least)).toLocalIterator():
         if row["what"].startswith("word "):
             ordinary.add(row["what"][5:])

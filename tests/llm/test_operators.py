@@ -287,6 +287,13 @@ def test_names_of_addresses_are_personal_data(spark):
     assert redacted[100] == "jane.doe"
 
 
+def test_ordinary_words_are_counted_in_all_documents(spark):
+    # Of 25,000 documents, 25 have each of the words common0 to common39; 24 have rarely0 to rarely39.
+    docs = spark.range(25_000).selectExpr("id as doc_id", """concat_ws(' ', if(id < 1000, concat('common', id % 40), 'x'),
+                                                                   if(id < 960, concat('rarely', id % 40), 'x')) as text""")
+    assert personal_data.learn(docs.repartition(3)).ordinary == {f"common{n}" for n in range(40)}
+
+
 def test_languages_held_out_and_mixed(spark, odd):
     make = lambda kinds, seed: " ".join(random.Random(seed).choices(kinds, k=60))
     kinds = {"aa": [w + "en" for w in WORDS], "bb": [w[::-1] + "o" for w in WORDS]}
