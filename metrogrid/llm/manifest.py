@@ -4,7 +4,8 @@ The rows of a group (such as a language) are the leaves of a tree, in the order
 their key; the groups' roots are the leaves of the tree above. Every level is a
 table of nodes. A node finds the siblings of its run with equijoins on their
 computed places, and the first of each run emits the parent. Going down again,
-each node puts its siblings before the proof of its parent.
+each node puts its siblings before the proof of its parent. Nodes and siblings are
+stored and shuffled as bytes, which take half the room of hex text.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 from metrogrid.session import work_dir
 
 PROOF = "array<struct<before:string,after:string>>"
+RAW_PROOF = "array<struct<before:binary,after:binary>>"
 
 
 def digest(*values: Column) -> Column:
@@ -36,6 +38,11 @@ def proof_digest(proof: Column) -> Column:
     return F.sha2(F.array_join(F.transform(proof, lambda run: F.concat(run["before"], run["after"])), ""), 256)
 
 
+def _text(digests: Column) -> Column:
+    """Hex text of one or more digests in bytes."""
+    return F.lower(F.hex(digests))
+
+
 def _written(rows: DataFrame) -> DataFrame:
     path = work_dir(rows.sparkSession, "manifest")
     rows.write.parquet(path)
@@ -60,7 +67,8 @@ def _numbered(rows: DataFrame, *order: str) -> DataFrame:
 
 def _levels(nodes: DataFrame, fanout: int) -> list[DataFrame]:
     """All levels of the trees over `nodes` (`_tree`, `_at`, `_size`, `_hash`), from
-    the leaves up, with the siblings `before` and `after` each node in its run."""
+    the leaves up, with the siblings `before` and `after` each node in its run.
+    Digests are bytes."""
     levels, width = [], nodes.agg(F.max("_size")).first()[0] or 0
     while width:
         slot, joined = F.col("_at") % fanout, nodes
@@ -70,22 +78,23 @@ def _levels(nodes: DataFrame, fanout: int) -> list[DataFrame]:
             joined = joined.withColumn("_place", place).join(sibling, ["_tree", "_place"], "left").drop("_place")
         # A sibling `shift` slots on stands after the node, unless it wrapped around.
         wraps = lambda shift: slot + shift >= fanout
-        side = lambda wanted: F.concat(F.lit(""), *[
-            F.when(wraps(s) if wanted else ~wraps(s), F.coalesce(F.col(f"_hash{s}"), F.lit(""))).otherwise("") for s in range(1, fanout)])
+        none = F.lit(b"")
+        side = lambda wanted: F.concat(none, *[
+            F.when(wraps(s) if wanted else ~wraps(s), F.coalesce(F.col(f"_hash{s}"), none)).otherwise(none) for s in range(1, fanout)])
         level = joined.select("_tree", "_at", "_size", "_hash", side(True).alias("before"), side(False).alias("after"))
         levels.append(level if width == 1 else _written(level))
         nodes = levels[-1].where((slot == 0) & (F.col("_size") > 1)).select(
             "_tree", F.floor(F.col("_at") / fanout).alias("_at"), F.ceil(F.col("_size") / fanout).alias("_size"),
-            F.sha2(F.concat("_hash", "after"), 256).alias("_hash"))
+            F.unhex(F.sha2(_text(F.concat("_hash", "after")), 256)).alias("_hash"))
         width = 0 if width == 1 else -(-width // fanout)
     return levels
 
 
 def _proofs(levels: list[DataFrame], fanout: int) -> DataFrame:
-    """`_tree`, `_at`, `_root` and `_proof` of all leaves."""
+    """`_tree`, `_at`, `_root` and `_proof` of all leaves, in bytes."""
     known = None
     for level in reversed(levels):
-        top = level.where("_size = 1").select("_tree", "_at", F.col("_hash").alias("_root"), F.array().cast(PROOF).alias("_proof"))
+        top = level.where("_size = 1").select("_tree", "_at", F.col("_hash").alias("_root"), F.array().cast(RAW_PROOF).alias("_proof"))
         if known is not None:
             above = known.withColumnRenamed("_at", "_up")
             top = top.unionByName(level.where("_size > 1").withColumn("_up", F.floor(F.col("_at") / fanout)).join(above, ["_tree", "_up"]).select(
@@ -97,15 +106,16 @@ def _proofs(levels: list[DataFrame], fanout: int) -> DataFrame:
 def build(rows: DataFrame, group: str, key: str, leaf: str, fanout: int = 2) -> DataFrame:
     """`rows` with `subroot` (of the row's group), `root` and `proof`.
 
-    Column `leaf` has the digest of each row. Groups are ordered by their bytes, a
-    null group is the first; leaves are ordered by `key`, null first, then by
-    digest. Runs of `fanout` nodes have one parent; the last run of a level may be
-    shorter, even one node. A single leaf is its own root. Columns `subroot`,
-    `root` and `proof` of `rows` are replaced; names with an underscore are taken.
+    Column `leaf` has the digest of each row in lower-case hex. Groups are ordered
+    by their bytes, a null group is the first; leaves are ordered by `key`, null
+    first, then by digest. Runs of `fanout` nodes have one parent; the last run of a
+    level may be shorter, even one node. A single leaf is its own root. Columns
+    `subroot`, `root` and `proof` of `rows` are replaced; names with an underscore
+    are taken.
     """
     tree = F.coalesce(F.concat(F.lit("="), F.col(group).cast("string")), F.lit(""))
     leaves = _written(_numbered(rows.drop("subroot", "root", "proof").withColumn("_tree", tree), key, leaf))
-    levels = _levels(leaves.select("_tree", "_at", "_size", F.col(leaf).alias("_hash")), fanout)
+    levels = _levels(leaves.select("_tree", "_at", "_size", F.unhex(F.col(leaf)).alias("_hash")), fanout)
     if not levels:
         return leaves.drop("_tree", "_at", "_size").withColumns(
             {"subroot": F.lit(""), "root": F.lit(""), "proof": F.array().cast(PROOF)})
@@ -114,4 +124,7 @@ def build(rows: DataFrame, group: str, key: str, leaf: str, fanout: int = 2) ->
     above = _proofs(_levels(tops.drop("_name"), fanout), fanout).select("_at", F.col("_root").alias("root"), F.col("_proof").alias("_above"))
     above = tops.select(F.col("_name").alias("_tree"), "_at").join(above, "_at").drop("_at")
     proofs = _proofs(levels, fanout).withColumnRenamed("_root", "subroot").join(above, "_tree")
-    return leaves.drop("_size").join(proofs, ["_tree", "_at"]).withColumn("proof", F.concat("_proof", "_above")).drop("_tree", "_at", "_proof", "_above")
+    proof = F.transform(F.concat("_proof", "_above"), lambda run: F.struct(
+        _text(run["before"]).alias("before"), _text(run["after"]).alias("after")))
+    return leaves.drop("_size").join(proofs, ["_tree", "_at"]).withColumns(
+        {"subroot": _text(F.col("subroot")), "root": _text(F.col("root")), "proof": proof}).drop("_tree", "_at", "_proof", "_above")
