@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from metrogrid.functions.events import ride_fields_of_ord, ride_ord
-from metrogrid.operators.routes import gather_rides, ride_route_cells, with_route_cells, with_stripes
+from metrogrid.operators.routes import _packed, gather_rides, ride_route_cells, with_route_cells, with_stripes
 
 from helpers import IN_A, IN_B, T0, ride, rides_df
 
@@ -98,6 +98,15 @@ def test_gathered_rides_keep_their_cells(spark):
         assert parts[7] == 59 and max(n for ride_id, n in parts.items() if ride_id != 7) <= 6
 
 
+def test_gathered_rides_travel_as_micro_degrees(spark):
+    # The last two places have coordinates that are no whole micro-degrees.
+    places = [(-74.3, 40.45), (-73.700001, 40.95), (-73.987654, 40.7), (-73.98215484619141, 40.75), (-73.9, 40.7 + 1e-14)]
+    rides = rides_df(spark, [ride(n, n, True, start=places[n % 5], end=places[n // 5]) for n in range(25)]).select(
+        "ride_id", "ts", "start_lon", "start_lat", "end_lon", "end_lat")
+    assert sorted(map(tuple, gather_rides(rides).select(rides.columns).collect())) == sorted(map(tuple, rides.collect()))
+    assert _packed(rides).where("_route is null").count() == 9
+
+
 def test_order_values_before_1970(spark):
     rows = rides_df(spark, [(1, datetime(1969, 12, 31, 23, 59, 59, 7), kind, *IN_A, *IN_B, 1, None) for kind in (True, False)])
     fields = ride_fields_of_ord(ride_ord())
