@@ -21,8 +21,6 @@ BUCKETS = 1 << 16
 STRETCH = 48
 EM_STEPS = 12
 GROUP_BYTES = 4_000_000
-# Documents learned from in each language, about; chosen by a hash of their id.
-SAMPLE_PER_LANGUAGE = 4000
 
 # ASCII letters and all bytes of longer characters stay, the rest separates words.
 _CLEAN = np.array([b if b >= 128 or chr(b).isalpha() else 32 for b in range(256)], np.uint32)
@@ -84,20 +82,14 @@ class LanguageModel:
         return kept / kept.sum(axis=1, keepdims=True), chosen
 
 
-def learn(labelled: DataFrame, text: str = "text", lang: str = "lang", key: str = "doc_id",
-          sample_per_language: int = SAMPLE_PER_LANGUAGE) -> LanguageModel:
-    """Learn from rows with a text and a language. Of languages with more than
-    `sample_per_language` rows, about that many are used, chosen by a hash of
-    `key`, so the model's cost doesn't grow with the table. Without any labelled
-    row the model knows no language, and everything is undetermined."""
+def learn(labelled: DataFrame, text: str = "text", lang: str = "lang") -> LanguageModel:
+    """Learn from all rows with a text and a language. Without any such row the
+    model knows no language, and everything is undetermined."""
     rows = labelled.where(F.col(lang).isNotNull() & F.col(text).isNotNull())
-    sizes = {r[0]: r[1] for r in rows.groupBy(lang).count().collect()}  # one row for each language
-    languages = sorted(sizes)
+    languages = sorted(r[0] for r in rows.select(lang).distinct().collect())
     if not languages:
         return LanguageModel([], np.zeros((0, BUCKETS)))
-    share = F.create_map(*[F.lit(x) for k, n in sizes.items() for x in (k, min(1.0, sample_per_language / n))])
-    chance = F.pmod(F.xxhash64(F.col(key)), F.lit(1_000_003)) / 1_000_003
-    sample = rows.where(chance < share[F.col(lang)]).select(
+    numbered = rows.select(
         F.lower(F.col(text)).alias("text"), F.array_position(F.lit(languages), F.col(lang)).alias("lang"))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -105,13 +97,13 @@ def learn(labelled: DataFrame, text: str = "text", lang: str = "lang", key: str
         for batch in batches:
             for text_, lang_ in zip(batch.column(0), batch.column(1)):
                 grams = _trigrams(np.frombuffer(text_.as_py().encode(), np.uint8))
-                counts[lang_.as_py() - 1] += np.bincount(grams, minlength=BUCKETS)
+                np.add.at(counts[lang_.as_py() - 1], grams, 1)
         of, bucket = counts.nonzero()
         yield pa.RecordBatch.from_arrays(
             [pa.array(of), pa.array(bucket), pa.array(counts[of, bucket])], ["lang", "bucket", "n"])
 
     # At most BUCKETS rows for each language reach the driver.
-    found = sample.mapInArrow(count, "lang long, bucket long, n long").groupBy("lang", "bucket").agg(
+    found = numbered.mapInArrow(count, "lang long, bucket long, n long").groupBy("lang", "bucket").agg(
         F.sum("n").alias("n")).toPandas()
     counts = np.zeros((len(languages), BUCKETS))
     counts[found["lang"], found["bucket"]] = found["n"]

@@ -309,6 +309,13 @@ def test_languages_held_out_and_mixed(spark, odd):
     assert languages.learn(docs.limit(0)).languages == []
 
 
+def test_languages_are_learned_from_all_documents(spark):
+    # Each trigram of the only text is counted once for each of the 12,000 documents.
+    docs = spark.range(12_000).selectExpr("id as doc_id", "'abc' as text", "'aa' as lang")
+    logs = languages.learn(docs.repartition(3)).logs[0, 1:]
+    assert np.exp(logs.max() - logs.min()) == pytest.approx(12_000.1 / 0.1, rel=1e-3)
+
+
 def test_documents_in_three_languages_are_kept(spark):
     kinds = {"aa": [w + "en" for w in WORDS], "bb": [w[::-1] + "o" for w in WORDS], "cc": [w.replace("a", "y") + "ux" for w in WORDS]}
     make = lambda lang, seed: " ".join(random.Random(seed).choices(kinds[lang], k=60))
